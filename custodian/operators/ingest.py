@@ -63,13 +63,13 @@ def existing_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def merge_new_rows(spark: SparkSession, incoming: DataFrame, table: str, key: str,
-                   partition_col: str, files_per_partition: int = 4) -> None:
+                   partition_col: str) -> None:
     """Append to ``table`` the incoming rows whose ``key`` it lacks, one row per key.
 
     The table is Parquet partitioned by ``partition_col``; a row's partition
     value must be a function of its key (copies of an event share a date).
-    Rows are spread over ``files_per_partition`` writers per partition value,
-    so one busy day is written by several tasks.
+    The write is rebalanced on the partition column: adaptive execution
+    merges small days into one writer and splits a busy day over several.
     """
     fresh = incoming.dropDuplicates([key])
     current = existing_table(spark, table, incoming.schema)
@@ -77,8 +77,7 @@ def merge_new_rows(spark: SparkSession, incoming: DataFrame, table: str, key: st
         touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
         existing = current.filter(F.col(partition_col).isin(touched)).select(key)
         fresh = fresh.join(existing, key, "left_anti")
-    spread = F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_partition))
-    (fresh.repartition(F.col(partition_col), spread)
+    (fresh.hint("rebalance", partition_col)
      .write.mode("append").partitionBy(partition_col).parquet(table))
 
 
@@ -93,9 +92,12 @@ def quarantine_rows(spark: SparkSession, rejected: DataFrame, table: str) -> Non
 def ingest(spark: SparkSession, clean: DataFrame, valid: Column, table: str, quarantine: str,
            key: str, partition_col: str) -> None:
     """Merge valid rows into ``table`` and set the rest aside in ``quarantine``."""
-    flagged = clean.withColumn("_valid", F.coalesce(valid, F.lit(False)))
-    merge_new_rows(spark, flagged.filter("_valid").drop("_valid"), table, key, partition_col)
-    quarantine_rows(spark, flagged.filter(~F.col("_valid")).drop("_valid"), quarantine)
+    flagged = clean.withColumn("_valid", F.coalesce(valid, F.lit(False))).persist()
+    try:
+        merge_new_rows(spark, flagged.filter("_valid").drop("_valid"), table, key, partition_col)
+        quarantine_rows(spark, flagged.filter(~F.col("_valid")).drop("_valid"), quarantine)
+    finally:
+        flagged.unpersist()
 
 
 def ingest_audit(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> None:

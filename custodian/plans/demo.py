@@ -136,13 +136,9 @@ def build_demo(spark: SparkSession, store: TableStore, sizes: dict[str, int],
     """Write the demo into ``store`` and return each business table's row count."""
     use_utc(spark)
     clock = clock or datetime.now().astimezone()
-    for name, df in _generated(spark, sizes).items():
-        store.replace(df, name)
-    for name, df in _marts(store).items():
-        store.replace(df, name)
-    for name, df in catalog_records(spark, catalog_name, clock).items():
-        store.replace(df, name)
-    counts = [(name, store.row_count(name)) for name in GENERATED_TABLES + tuple(MART_SOURCES)]
+    store.replace_all(_generated(spark, sizes))
+    store.replace_all({**_marts(store), **catalog_records(spark, catalog_name, clock)})
+    counts = store.row_counts(GENERATED_TABLES + tuple(MART_SOURCES))
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 

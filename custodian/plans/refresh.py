@@ -26,7 +26,7 @@ from custodian.sources.store import TableStore
 def _counts(spark: SparkSession, label: str, store: TableStore, names) -> DataFrame:
     schema = T.StructType([T.StructField(label, T.StringType(), False),
                            T.StructField("row_count", T.LongType(), False)])
-    return spark.createDataFrame([(n, store.row_count(n)) for n in names], schema)
+    return spark.createDataFrame(store.row_counts(names), schema)
 
 
 def governance_refresh(spark: SparkSession, inputs: GovernanceInputs, settings: ReportSettings,
@@ -34,8 +34,7 @@ def governance_refresh(spark: SparkSession, inputs: GovernanceInputs, settings:
     """Write the seven datasets into ``store``; one (dataset, row_count) row each."""
     use_utc(spark)
     ds = Datasets(inputs, settings)
-    for name in DATASET_NAMES:
-        store.replace(getattr(ds, name), name)
+    store.replace_all(ds.as_dict())
     return _counts(spark, "dataset", store, DATASET_NAMES)
 
 
@@ -43,8 +42,7 @@ def widget_refresh(spark: SparkSession, datasets: TableStore, store: TableStore)
     """Write the 23 report tables computed from datasets written by ``governance_refresh``."""
     use_utc(spark)
     tables = widgets({name: datasets.read(name) for name in DATASET_NAMES})
-    for name, df in tables.items():
-        store.replace(df, name)
+    store.replace_all(tables)
     return _counts(spark, "widget", store, list(tables))
 
 

@@ -4,14 +4,22 @@ Tables are addressed as ``schema.table`` (or a bare name) and live at
 ``<root>/<schema>/<table>``. Writing a name replaces its earlier contents, the
 way ``CREATE OR REPLACE TABLE ... AS`` does. A table must never be replaced by
 a plan that reads it: write derived records under a new name or root instead.
+
+Independent tables are written by concurrent Spark jobs from a small pool of
+driver threads, so many small tables do not leave the cluster idle between
+jobs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+CONCURRENT_JOBS = 8
+
 
 @dataclass(frozen=True)
 class TableStore:
@@ -28,8 +36,20 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several independent tables at once."""
+        with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+            for done in [pool.submit(self.replace, df, name) for name, df in tables.items()]:
+                done.result()
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()
+
+    def row_counts(self, names) -> list[tuple[str, int]]:
+        """(name, rows) for each table, counted concurrently from file footers."""
+        names = list(names)
+        with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+            return list(zip(names, pool.map(self.row_count, names)))
