@@ -116,3 +116,62 @@ def top_objects_approx(events: DataFrame, share: float = 0.01) -> DataFrame:
     total = named.agg(F.count(F.lit(1))).scalar()
     return (named.groupBy("object_accessed").agg(F.count(F.lit(1)).alias("est_count"))
             .filter(F.col("est_count") >= total * F.lit(share)))
+
+
+def _squashed(name: F.Column) -> F.Column:
+    return F.regexp_replace(F.lower(F.trim(name)), "[^a-z]", "")
+
+
+def unowned_schemas(schema_tags: DataFrame, schemata: DataFrame, tables: DataFrame,
+                    owner_tag: str = "business_owner") -> DataFrame:
+    """Registered schemas that the ownership datasets cannot attribute.
+
+    A schema without a tag named exactly ``owner_tag`` is invisible to every
+    owner. For each, this reports the owner the registry records, its number
+    of base tables and the closest tag that looks like an owner tag (same
+    letters after dropping case, blanks and punctuation), which is usually a
+    misspelling to fix.
+    """
+    from custodian.operators.governance import BASE_TABLE_TYPES, owner_tags
+    key = ["catalog_name", "schema_name"]
+    counts = (tables.filter(F.col("table_type").isin(*BASE_TABLE_TYPES))
+              .groupBy(F.col("table_catalog").alias("catalog_name"),
+                       F.col("table_schema").alias("schema_name"))
+              .agg(F.count(F.lit(1)).alias("base_tables")))
+    near = (schema_tags
+            .filter((_squashed(F.col("tag_name")) == _squashed(F.lit(owner_tag)))
+                    & (F.col("tag_name") != owner_tag))
+            .groupBy(*key)
+            .agg(F.min(F.struct("tag_name", "tag_value")).alias("near")))
+    return (schemata.select(*key, "schema_owner")
+            .join(owner_tags(schema_tags).select(*key), key, "left_anti")
+            .join(counts, key, "left")
+            .join(near, key, "left")
+            .select(*key, "schema_owner",
+                    F.coalesce("base_tables", F.lit(0).cast("bigint")).alias("base_tables"),
+                    F.col("near.tag_name").alias("near_miss_tag"),
+                    F.col("near.tag_value").alias("near_miss_value")))
+
+
+def query_failures(history: DataFrame, catalog: str, as_of, days: int = 30,
+                   literal: bool = False) -> DataFrame:
+    """Per user and UTC day: statements mentioning ``catalog`` that finished, failed or were canceled.
+
+    ``failure_rate`` is failed / (finished + failed + canceled), rounded to 4
+    places; running statements are not counted.
+    """
+    from custodian.functions.columns import midnight_utc, window_start
+    from custodian.operators.governance import mentions
+    start = window_start(as_of, days)
+    status = F.col("execution_status")
+    done = (history.filter((F.col("start_time") >= midnight_utc(start))
+                           & status.isin("FINISHED", "FAILED", "CANCELED")
+                           & mentions(F.col("statement_text"), catalog, literal)))
+    return (done.groupBy(F.col("executed_by").alias("user_name"),
+                         F.date_trunc("DAY", F.col("start_time")).alias("query_date"))
+            .agg(F.count_if(status == "FINISHED").alias("finished"),
+                 F.count_if(status == "FAILED").alias("failed"),
+                 F.count_if(status == "CANCELED").alias("canceled"))
+            .withColumn("failure_rate",
+                        F.round(F.col("failed") / (F.col("finished") + F.col("failed")
+                                                   + F.col("canceled")), 4)))

@@ -375,3 +375,17 @@ def query_duration_quantiles_job(spark: SparkSession, base_dir: str) -> DataFram
 def top_objects_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog objects holding at least 1% of the uncapped audit events."""
     return insights.top_objects_approx(bundled_datasets(spark, base_dir, AUDIT).audit_trail_full)
+
+
+def unowned_schemas_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered schemas without an exact business_owner tag, with likely misspelt owner tags."""
+    ds = bundled_datasets(spark, base_dir, OWNED)
+    i = ds.inputs
+    return insights.unowned_schemas(i.schema_tag_log, i.schema_registry, i.table_registry)
+
+
+def query_failures_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finished, failed and canceled statements mentioning the catalog per user and day."""
+    ds = bundled_datasets(spark, base_dir, QUERIES)
+    s = ds.settings
+    return insights.query_failures(ds.inputs.query_log, s.catalog, s.as_of, s.days)
