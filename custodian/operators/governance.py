@@ -119,15 +119,22 @@ def request_object(params: Column) -> Column:
 
 def catalog_events(audit: DataFrame, service: str = CATALOG_SERVICE,
                    actions: Sequence[str] = CATALOG_ACTIONS) -> DataFrame:
-    """Audit rows of the catalog service with a reported action, flattened."""
-    return (audit
-            .filter((F.col("service_name") == service) & F.col("action_name").isin(*actions))
-            .select("event_time", "event_date",
-                    F.col("user_identity.email").alias("user_email"),
-                    "action_name",
-                    request_object(F.col("request_params")).alias("object_accessed"),
-                    "service_name", "source_ip_address",
-                    F.col("response.status_code").alias("status_code")))
+    """Audit rows of the catalog service with a reported action, flattened.
+
+    ``audit`` is either the raw log (nested identity, request and response)
+    or the clean table that audit ingestion writes, which already carries
+    user_email, object_accessed and status_code and is partitioned by
+    event_date, so that the window prunes whole partitions.
+    """
+    chosen = audit.filter((F.col("service_name") == service) & F.col("action_name").isin(*actions))
+    if "user_email" in audit.columns:
+        return chosen.select(*AUDIT_TRAIL_COLUMNS)
+    return chosen.select("event_time", "event_date",
+                         F.col("user_identity.email").alias("user_email"),
+                         "action_name",
+                         request_object(F.col("request_params")).alias("object_accessed"),
+                         "service_name", "source_ip_address",
+                         F.col("response.status_code").alias("status_code"))
 
 
 def newest(df: DataFrame, time_col: str, columns: Sequence[str], limit: int) -> DataFrame:

@@ -72,28 +72,35 @@ def demo_sizes(spark: SparkSession, base_dir: str) -> dict[str, int]:
 
 
 def gen_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demo customers, as many as the customer table has rows."""
     return gen.gen_customers(spark, rows(spark, base_dir, "customer"))
 
 
 def gen_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demo orders, as many as the orders table has rows, placed by the demo customers."""
     return gen.gen_orders(spark, rows(spark, base_dir, "orders"), rows(spark, base_dir, "customer"))
 
 
 def gen_campaigns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demo marketing campaigns, as many as the part table has rows."""
     return gen.gen_campaigns(spark, rows(spark, base_dir, "part"))
 
 
 def gen_leads_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demo leads, as many as the lineitem table has rows, attributed to the demo campaigns."""
     return gen.gen_leads(spark, rows(spark, base_dir, "lineitem"), rows(spark, base_dir, "part"))
 
 
 def gen_transactions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demo finance transactions, as many as the lineitem table has rows."""
     return gen.gen_transactions(spark, rows(spark, base_dir, "lineitem"))
 
 
 def gen_budgets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demo department budgets, twice as many as the region table has rows."""
     return gen.gen_budgets(spark, 2 * rows(spark, base_dir, "region"))
 
 
 def gen_employees_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demo employees, as many as the supplier table has rows."""
     return gen.gen_employees(spark, rows(spark, base_dir, "supplier"))

@@ -248,42 +248,52 @@ def filter_owner_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def schemas_owned_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counter: owned-schema rows."""
     return reports.schemas_owned(bundled_datasets(spark, base_dir, OWNED).owned_schemas)
 
 
 def total_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counter: owned base tables."""
     return reports.total_tables(bundled_datasets(spark, base_dir, FRESH).table_freshness)
 
 
 def total_grants_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counter: grant rows on owned schemas."""
     return reports.total_grants(bundled_datasets(spark, base_dir, PERMS).schema_permissions)
 
 
 def freshness_issues_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counter: owned base tables that are not Fresh."""
     return reports.freshness_issues(bundled_datasets(spark, base_dir, FRESH).table_freshness)
 
 
 def schema_details_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owned schemas with owner, description and base-table count."""
     return reports.schema_details(bundled_datasets(spark, base_dir, OWNED).owned_schemas)
 
 
 def grants_by_grantee_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grant counts per grantee and privilege, grantees with most grants first."""
     return reports.grants_by_grantee(bundled_datasets(spark, base_dir, PERMS).schema_permissions)
 
 
 def permission_details_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grants on owned schemas."""
     return reports.permission_details(bundled_datasets(spark, base_dir, PERMS).schema_permissions)
 
 
 def freshness_overview_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owned base tables per freshness status."""
     return reports.freshness_overview(bundled_datasets(spark, base_dir, FRESH).table_freshness)
 
 
 def freshness_details_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owned base tables with last change, age, status and last writer, newest first."""
     return reports.freshness_details(bundled_datasets(spark, base_dir, FRESH).table_freshness)
 
 
 def date_options_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date filter choices: capped audit rows per event date."""
     return reports.date_options(bundled_datasets(spark, base_dir, AUDIT).audit_trail)
 
 
@@ -294,50 +304,62 @@ def filter_dates_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def total_audit_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counter: audit events on the audit page (capped trail)."""
     return reports.total_audit_events(bundled_datasets(spark, base_dir, AUDIT).audit_trail)
 
 
 def unique_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counter: distinct users among the capped audit trail."""
     return reports.unique_users(bundled_datasets(spark, base_dir, AUDIT).audit_trail)
 
 
 def access_over_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capped audit events per UTC day and action."""
     return reports.access_over_time(bundled_datasets(spark, base_dir, AUDIT).audit_trail)
 
 
 def top_accessing_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capped audit events per user, busiest first."""
     return reports.top_accessing_users(bundled_datasets(spark, base_dir, AUDIT).audit_trail)
 
 
 def events_by_type_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capped audit events per action."""
     return reports.events_by_type(bundled_datasets(spark, base_dir, AUDIT).audit_trail)
 
 
 def audit_details_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capped audit events, newest first."""
     return reports.audit_details(bundled_datasets(spark, base_dir, AUDIT).audit_trail)
 
 
 def lineage_details_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capped lineage edges touching the catalog, newest first."""
     return reports.lineage_details(bundled_datasets(spark, base_dir, LINEAGE).table_lineage)
 
 
 def most_derived_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capped lineage edge events per target table, most derived first."""
     return reports.most_derived_tables(bundled_datasets(spark, base_dir, LINEAGE).table_lineage)
 
 
 def lineage_by_entity_type_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capped lineage edge events per producing entity type."""
     return reports.lineage_by_entity_type(bundled_datasets(spark, base_dir, LINEAGE).table_lineage)
 
 
 def consumption_over_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily usage per originating product, summed across SKUs."""
     return reports.consumption_over_time(bundled_datasets(spark, base_dir, USAGE).consumption)
 
 
 def most_active_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finished catalog queries per user over 30 days, most active first."""
     return reports.most_active_users(bundled_datasets(spark, base_dir, QUERIES).query_activity)
 
 
 def queries_over_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finished catalog queries per UTC day."""
     return reports.queries_over_time(bundled_datasets(spark, base_dir, QUERIES).query_activity)
 
 

@@ -133,3 +133,19 @@ def test_edge_stream_matches_batch_graph(spark, data_root, scratch_dir):
                 .groupBy("source_table_full_name", "target_table_full_name")
                 .agg(F.min("event_time"), F.max("event_time"), F.count_distinct("record_id")))
     assert row_bag(got.collect()) == row_bag(expected.collect())
+
+
+def test_audit_datasets_read_the_clean_partitioned_table(spark, data_root, scratch_dir):
+    from datetime import datetime, timezone
+
+    from custodian.operators import governance as gov
+    from test_plans_and_laws import plan_of
+    as_of = datetime(2026, 12, 31, 12, tzinfo=timezone.utc)
+    raw = audit(spark, data_root)
+    table = f"{scratch_dir}/audit"
+    ingest.ingest_audit(spark, raw, table, f"{scratch_dir}/quarantine")
+    clean = spark.read.parquet(table)
+    from_clean = gov.audit_trail(clean, as_of, limit=None)
+    from_raw = gov.audit_trail(raw.dropDuplicates(["event_id"]), as_of, limit=None)
+    assert row_bag(from_clean.collect()) == row_bag(from_raw.collect())
+    assert "PartitionFilters: [isnotnull(event_date" in plan_of(from_clean)
