@@ -54,25 +54,35 @@ def _result(spark: SparkSession, path: str, shape: DataFrame, columns) -> DataFr
     return current.select(*columns)
 
 
-def _maintained(spark: SparkSession, base_dir: str, name: str, build, purpose: str) -> DataFrame:
-    use_utc(spark)
-    root = fresh_dir(spark, purpose)
-    aggregate = build(logs.stream_table(spark, base_dir, name, files_per_batch=1))
-    logs.maintain(spark, aggregate, f"{root}/result", f"{root}/checkpoint")
-    return _result(spark, f"{root}/result", build(read_table(spark, base_dir, name)),
-                   build(read_table(spark, base_dir, name)).columns)
-
-
 def access_over_time_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily distinct catalog audit events per action, kept from the audit log as a stream."""
-    return _maintained(spark, base_dir, "audit_log", logs.access_over_time_counts, "access-stream")
+    use_utc(spark)
+    root = fresh_dir(spark, "access-stream")
+    stream = logs.stream_table(spark, base_dir, "audit_log", files_per_batch=1)
+    logs.maintain_access_counts(spark, stream, f"{root}/keys", f"{root}/result",
+                                f"{root}/checkpoint")
+    shape = logs.access_counts(logs.catalog_event_keys(read_table(spark, base_dir, "audit_log")))
+    return _result(spark, f"{root}/result", shape, ["event_day", "action_name", "event_count"])
 
 
 def consumption_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily usage per SKU and product, kept from the billing log as a stream."""
-    return _maintained(spark, base_dir, "usage_log", logs.consumption_totals, "usage-stream")
+    use_utc(spark)
+    root = fresh_dir(spark, "usage-stream")
+    stream = logs.stream_table(spark, base_dir, "usage_log", files_per_batch=1)
+    logs.maintain(spark, logs.consumption_totals(stream), f"{root}/result", f"{root}/checkpoint")
+    shape = logs.consumption_totals(read_table(spark, base_dir, "usage_log"))
+    return _result(spark, f"{root}/result", shape, shape.columns)
 
 
 def lineage_edge_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current lineage graph with first and last sightings, kept from the lineage log as a stream."""
-    return _maintained(spark, base_dir, "lineage_log", logs.lineage_edge_sightings, "edge-stream")
+    use_utc(spark)
+    root = fresh_dir(spark, "edge-stream")
+    stream = logs.stream_table(spark, base_dir, "lineage_log", files_per_batch=1)
+    logs.maintain_edge_sightings(spark, stream, f"{root}/records", f"{root}/result",
+                                 f"{root}/checkpoint")
+    shape = logs.edge_sightings(logs.edge_records(read_table(spark, base_dir, "lineage_log"), 64))
+    return _result(spark, f"{root}/result", shape,
+                   ["source_table_full_name", "target_table_full_name", "first_seen", "last_seen",
+                    "sightings"])

@@ -97,42 +97,71 @@ def test_audit_stream_resumes_without_duplicates_or_gaps(spark, data_root, scrat
     assert row_bag(got.collect()) == row_bag(expected_clean_audit(audit(spark, data_root)).collect())
 
 
-def run_stream_in_steps(spark, data_root, scratch_dir, name, build, pieces=4):
+def run_stream_in_steps(spark, data_root, scratch_dir, name, start, pieces=4):
+    """Stream a log that grows file by file, stopping and resuming from the checkpoint."""
     parts = split_table(spark, data_root, name, f"{scratch_dir}/parts", pieces)
     source_root = f"{scratch_dir}/source"
     source = f"{source_root}/{name}.parquet"
-    result, checkpoint = f"{scratch_dir}/result", f"{scratch_dir}/cp"
+    result = f"{scratch_dir}/result"
     for upto in (1, 3, pieces, pieces):
         stage(parts, source, upto)
         stream = logs.stream_table(spark, source_root, name, files_per_batch=1)
-        logs.maintain(spark, build(stream), result, checkpoint)
+        start(stream, result, f"{scratch_dir}/cp")
     return spark.read.parquet(result)
 
 
 def test_access_counts_stream_counts_each_event_once(spark, data_root, scratch_dir):
-    got = run_stream_in_steps(spark, data_root, scratch_dir, "audit_log", logs.access_over_time_counts)
+    def start(stream, result, cp):
+        logs.maintain_access_counts(spark, stream, f"{scratch_dir}/keys", result, cp)
+
+    got = run_stream_in_steps(spark, data_root, scratch_dir, "audit_log", start)
     raw = audit(spark, data_root)
     expected = (raw.filter((F.col("service_name") == "unityCatalog")
                            & F.col("action_name").isin(*logs.gov.CATALOG_ACTIONS))
                 .groupBy(F.date_trunc("DAY", "event_time").alias("event_day"), "action_name")
                 .agg(F.count_distinct("event_id").alias("event_count")))
-    assert row_bag(got.collect()) == row_bag(expected.collect())
+    assert row_bag(got.select("event_day", "action_name", "event_count").collect()) == \
+        row_bag(expected.collect())
 
 
 def test_consumption_stream_matches_batch_totals(spark, data_root, scratch_dir):
-    got = run_stream_in_steps(spark, data_root, scratch_dir, "usage_log", logs.consumption_totals)
+    def start(stream, result, cp):
+        logs.maintain(spark, logs.consumption_totals(stream), result, cp)
+
+    got = run_stream_in_steps(spark, data_root, scratch_dir, "usage_log", start)
     batch = logs.consumption_totals(read_table(spark, os.path.join(data_root, "odd"), "usage_log"))
     assert row_bag(got.collect()) == row_bag(batch.collect())
 
 
 def test_edge_stream_matches_batch_graph(spark, data_root, scratch_dir):
-    got = run_stream_in_steps(spark, data_root, scratch_dir, "lineage_log", logs.lineage_edge_sightings)
+    def start(stream, result, cp):
+        logs.maintain_edge_sightings(spark, stream, f"{scratch_dir}/records", result, cp, buckets=8)
+
+    got = run_stream_in_steps(spark, data_root, scratch_dir, "lineage_log", start)
     raw = read_table(spark, os.path.join(data_root, "odd"), "lineage_log")
     expected = (raw.filter(F.col("source_table_full_name").isNotNull()
                            & F.col("target_table_full_name").isNotNull())
                 .groupBy("source_table_full_name", "target_table_full_name")
                 .agg(F.min("event_time"), F.max("event_time"), F.count_distinct("record_id")))
-    assert row_bag(got.collect()) == row_bag(expected.collect())
+    cols = ["source_table_full_name", "target_table_full_name", "first_seen", "last_seen", "sightings"]
+    assert row_bag(got.select(*cols).collect()) == row_bag(expected.collect())
+
+
+def test_redelivery_storm_of_one_key_counts_once(spark, scratch_dir):
+    """Many copies of one event in one batch collapse before the shuffle and count once."""
+    from datetime import datetime, timezone
+    when = datetime(2026, 12, 5, 8, tzinfo=timezone.utc)
+    schema = "event_id string, event_time timestamp, service_name string, action_name string"
+    # Made-up audit rows for this test: one event delivered 5,000 times plus two others.
+    rows = [("hot", when, "unityCatalog", "getTable")] * 5000 + \
+           [("a", when, "unityCatalog", "getTable"), ("b", when, "unityCatalog", "getSchema")]
+    batch = spark.createDataFrame(rows, schema).repartition(8)
+    logs._refresh_touched(spark, logs.catalog_event_keys(batch), f"{scratch_dir}/keys",
+                          f"{scratch_dir}/result", "event_id", "day", logs.access_counts)
+    logs._refresh_touched(spark, logs.catalog_event_keys(batch), f"{scratch_dir}/keys",
+                          f"{scratch_dir}/result", "event_id", "day", logs.access_counts)
+    got = {r.action_name: r.event_count for r in spark.read.parquet(f"{scratch_dir}/result").collect()}
+    assert got == {"getTable": 2, "getSchema": 1}
 
 
 def test_audit_datasets_read_the_clean_partitioned_table(spark, data_root, scratch_dir):
