@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def bounded_hash(id_col: Column, salt: int, modulus: int) -> Column:
@@ -55,3 +56,18 @@ def whole_hours_between(start: Column, end: Column) -> Column:
 def name_part(full_name: Column, position: int) -> Column:
     """Dot-separated part of a ``catalog.schema.table`` name, '' when absent."""
     return F.split_part(full_name, F.lit("."), F.lit(position))
+
+
+def literal_rows(spark: SparkSession, rows, schema: T.StructType | str) -> DataFrame:
+    """A small DataFrame of literal rows, built inside the JVM.
+
+    Unlike ``createDataFrame`` on a Python list, no Python worker is needed
+    to evaluate it. Meant for a handful of rows such as row counts or
+    configuration records, never for data. ``schema`` is a StructType or DDL.
+    """
+    fields = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

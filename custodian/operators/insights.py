@@ -81,8 +81,12 @@ def critical_tables_read(freshness: DataFrame, events: DataFrame) -> DataFrame:
                     "hours_since_update", "read_events", "readers"))
 
 
-def unique_users_approx(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL user e-mails; one row, 0 on empty input."""
+def unique_users_approx(events: DataFrame, relative_error: float = 0.0125) -> DataFrame:
+    """HyperLogLog++ estimate of distinct non-NULL user e-mails; one row, 0 on empty input.
+
+    The default standard error of 1.25% (8,192 registers) keeps a 5% error
+    bound four standard errors away.
+    """
     return events.agg(
         F.approx_count_distinct("user_email", rsd=relative_error).cast("double")
         .alias("approx_unique_users"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodian.functions.columns import utc_instant
+from custodian.functions.columns import literal_rows, utc_instant
 from custodian.operators import catalog, marts
 from custodian.operators import generators as gen
 from custodian.plans.dashboard import REPORT_CLOCK
@@ -95,25 +95,25 @@ def catalog_records(spark: SparkSession, catalog_name: str, clock: datetime,
                     runner: str = "admin") -> dict[str, DataFrame]:
     """Schemas, owner tags, grants, lineage edges and inventory of the demo tables."""
     at = utc_instant(clock)
-    schemata = (spark.createDataFrame([(catalog_name, s, c) for s, c, _ in DEMO_SCHEMAS],
+    schemata = (literal_rows(spark, [(catalog_name, s, c) for s, c, _ in DEMO_SCHEMAS],
                                       "catalog_name string, schema_name string, comment string")
                 .withColumn("created", at))
-    no_tags = spark.createDataFrame([], "catalog_name string, schema_name string, "
+    no_tags = literal_rows(spark, [], "catalog_name string, schema_name string, "
                                         "tag_name string, tag_value string")
-    owner_updates = spark.createDataFrame(
+    owner_updates = literal_rows(spark, 
         [(catalog_name, s, "business_owner", o) for s, _, o in DEMO_SCHEMAS],
         "catalog_name string, schema_name string, tag_name string, tag_value string")
-    no_grants = spark.createDataFrame([], ", ".join(f"{c} string" for c in catalog.GRANT_COLUMNS))
-    requests = spark.createDataFrame(
+    no_grants = literal_rows(spark, [], ", ".join(f"{c} string" for c in catalog.GRANT_COLUMNS))
+    requests = literal_rows(spark, 
         [(catalog_name, s, g, p) for s, p, g in DEMO_GRANTS],
         "catalog_name string, schema_name string, grantee string, privilege_type string")
-    runs = (spark.createDataFrame(
+    runs = (literal_rows(spark, 
         [([f"{catalog_name}.{s}" for s in sources], f"{catalog_name}.{target}")
          for target, sources in MART_SOURCES.items()],
         "sources array<string>, target_table_full_name string")
         .withColumn("entity_type", F.lit("SQL_QUERY"))
         .withColumn("event_time", at))
-    writes = (spark.createDataFrame(
+    writes = (literal_rows(spark, 
         [(catalog_name,) + tuple(name.split(".")) for name in GENERATED_TABLES + tuple(MART_SOURCES)],
         "target_table_catalog string, target_table_schema string, target_table_name string")
         .withColumn("target_table_full_name",
@@ -139,7 +139,7 @@ def build_demo(spark: SparkSession, store: TableStore, sizes: dict[str, int],
     store.replace_all(_generated(spark, sizes))
     store.replace_all({**_marts(store), **catalog_records(spark, catalog_name, clock)})
     counts = store.row_counts(GENERATED_TABLES + tuple(MART_SOURCES))
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+    return literal_rows(spark, counts, COUNT_SCHEMA)
 
 
 def demo_setup_job(spark: SparkSession, base_dir: str) -> DataFrame:

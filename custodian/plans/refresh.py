@@ -19,6 +19,7 @@ from custodian.plans.dashboard import (
     ReportSettings,
     widgets,
 )
+from custodian.functions.columns import literal_rows
 from custodian.session import fresh_dir, use_utc
 from custodian.sources.store import TableStore
 
@@ -26,7 +27,7 @@ from custodian.sources.store import TableStore
 def _counts(spark: SparkSession, label: str, store: TableStore, names) -> DataFrame:
     schema = T.StructType([T.StructField(label, T.StringType(), False),
                            T.StructField("row_count", T.LongType(), False)])
-    return spark.createDataFrame(store.row_counts(names), schema)
+    return literal_rows(spark, store.row_counts(names), schema)
 
 
 def governance_refresh(spark: SparkSession, inputs: GovernanceInputs, settings: ReportSettings,

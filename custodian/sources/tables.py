@@ -98,7 +98,8 @@ def check_system_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) ->
 
     Only the schemas are inspected; no data is read.
     """
-    return spark.createDataFrame(column_report(tables), CHECK_SCHEMA)
+    from custodian.functions.columns import literal_rows
+    return literal_rows(spark, column_report(tables), CHECK_SCHEMA)
 
 
 class MissingColumnsError(ValueError):
