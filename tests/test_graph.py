@@ -49,7 +49,8 @@ def brute_components(edges):
 
 
 SMALL = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "d"), ("a", "b"),
-         ("x", "y"), ("Y", "x"), ("e", None), (None, "f"), ("g", "h"), ("h", "i"), ("i", "j")]
+         ("x", "y"), ("Y", "x"), ("e", None), (None, "f"), ("g", "h"), ("h", "i"), ("i", "j"),
+         ("z", "z")]
 
 
 def test_small_graph_with_cycles_and_self_loops(spark):
@@ -61,6 +62,7 @@ def test_small_graph_with_cycles_and_self_loops(spark):
     comps = {r[0]: (r[1], r[2]) for r in lineage_components(spark, df).collect()}
     assert comps == brute_components(edges)
     assert comps["x"] == ("Y", 3)
+    assert comps["z"] == ("z", 1) and got[("z", "z")] == 1
 
 
 @pytest.mark.parametrize("sub", ["sf0.001", "odd"])

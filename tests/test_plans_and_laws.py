@@ -115,3 +115,35 @@ def test_refresh_stops_before_writing_on_missing_columns(spark, data_root, scrat
         require_columns(inputs)
     assert not os.path.exists(os.path.join(scratch_dir, "owned_schemas"))
     assert refresh is not None
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "sf0.1", "odd"])
+def test_approximate_summaries_stay_within_their_bounds(spark, data_root, sub):
+    from pyspark.sql import functions as F
+
+    from custodian.operators import insights
+    ds = Datasets(GovernanceInputs.load(spark, os.path.join(data_root, sub), ("audit_log", "query_log")),
+                  BUNDLED_SETTINGS)
+    events = ds.audit_trail_full
+    exact = events.agg(F.count_distinct("user_email")).first()[0]
+    approx = insights.unique_users_approx(events).first()[0]
+    assert abs(approx - exact) <= 0.05 * exact
+    named = events.filter(F.col("object_accessed").isNotNull())
+    n = named.count()
+    counts = {r[0]: r[1] for r in named.groupBy("object_accessed").count().collect()}
+    top = {r.object_accessed: r.est_count for r in insights.top_objects_approx(events).collect()}
+    assert {o for o, c in counts.items() if c >= 0.01 * n} <= set(top)
+    assert all(counts[o] >= 0.005 * n and abs(top[o] - counts[o]) <= 0.001 * n for o in top)
+    history = ds.inputs.query_log.filter((F.col("execution_status") == "FINISHED")
+                                         & F.col("total_duration_ms").isNotNull())
+    durations = {}
+    for r in history.select("executed_by", "total_duration_ms").collect():
+        durations.setdefault(r[0], []).append(r[1])
+    for row in insights.query_duration_quantiles(ds.inputs.query_log).collect():
+        values = sorted(durations[row.executed_by])
+        assert row.query_count == len(values)
+        for q, got in ((0.5, row.p50_ms), (0.95, row.p95_ms)):
+            target = max(1, -(-int(q * 1000) * len(values) // 1000))
+            slack = max(1, len(values) // 100)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(r - target) for r in ranks) <= slack
