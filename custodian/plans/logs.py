@@ -82,7 +82,8 @@ def lineage_edge_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = logs.stream_table(spark, base_dir, "lineage_log", files_per_batch=1)
     logs.maintain_edge_sightings(spark, stream, f"{root}/records", f"{root}/result",
                                  f"{root}/checkpoint")
-    shape = logs.edge_sightings(logs.edge_records(read_table(spark, base_dir, "lineage_log"), 64))
+    shape = logs.edge_sightings(logs.edge_records(read_table(spark, base_dir, "lineage_log"),
+                                                   logs.EDGE_BUCKETS))
     return _result(spark, f"{root}/result", shape,
                    ["source_table_full_name", "target_table_full_name", "first_seen", "last_seen",
                     "sightings"])
