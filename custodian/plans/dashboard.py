@@ -38,6 +38,8 @@ class ReportSettings:
     lineage_cap: int | None = 500
     fresh_hours: int = 24
     stale_hours: int = 72
+    # True compares the catalog name exactly instead of as a LIKE pattern.
+    literal_catalog: bool = False
 
 
 BUNDLED_SETTINGS = ReportSettings(as_of=REPORT_CLOCK)
@@ -98,12 +100,14 @@ class Datasets:
     @cached_property
     def table_lineage(self) -> DataFrame:
         s = self.settings
-        return gov.table_lineage(self.inputs.lineage_log, s.catalog, s.as_of, s.days, s.lineage_cap)
+        return gov.table_lineage(self.inputs.lineage_log, s.catalog, s.as_of, s.days, s.lineage_cap,
+                                 literal=s.literal_catalog)
 
     @cached_property
     def query_activity(self) -> DataFrame:
         s = self.settings
-        return gov.query_activity(self.inputs.query_log, s.catalog, s.as_of, s.days)
+        return gov.query_activity(self.inputs.query_log, s.catalog, s.as_of, s.days,
+                                  literal=s.literal_catalog)
 
     @cached_property
     def consumption(self) -> DataFrame:
@@ -113,9 +117,33 @@ class Datasets:
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in DATASET_NAMES}
 
+    def register_views(self) -> list[str]:
+        """Register the inputs and the seven datasets as temporary views for ad-hoc SQL."""
+        names = []
+        for name in GOVERNANCE_INPUTS:
+            df = getattr(self.inputs, name)
+            if df is not None:
+                df.createOrReplaceTempView(name)
+                names.append(name)
+        for name, df in self.as_dict().items():
+            if all(getattr(self.inputs, n) is not None for n in DATASET_INPUTS[name]):
+                df.createOrReplaceTempView(name)
+                names.append(name)
+        return names
+
 
 DATASET_NAMES = ("owned_schemas", "schema_permissions", "table_freshness", "audit_trail",
                  "table_lineage", "query_activity", "consumption")
+# The inputs each dataset reads.
+DATASET_INPUTS = {
+    "owned_schemas": ("schema_tag_log", "schema_registry", "table_registry"),
+    "schema_permissions": ("schema_grants", "schema_tag_log"),
+    "table_freshness": ("table_registry", "schema_tag_log"),
+    "audit_trail": ("audit_log",),
+    "table_lineage": ("lineage_log",),
+    "query_activity": ("query_log",),
+    "consumption": ("usage_log",),
+}
 
 
 def widgets(ds: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -147,3 +147,30 @@ def test_approximate_summaries_stay_within_their_bounds(spark, data_root, sub):
             slack = max(1, len(values) // 100)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= slack
+
+
+def test_views_for_ad_hoc_sql(spark, datasets):
+    names = datasets.register_views()
+    assert {"audit_log", "owned_schemas", "consumption"} <= set(names)
+    via_sql = spark.sql("SELECT count(*) FROM table_freshness WHERE freshness_status = 'Critical'")
+    assert via_sql.first()[0] == datasets.table_freshness.filter("freshness_status = 'Critical'").count()
+
+
+def test_literal_catalog_setting(spark, data_root):
+    from dataclasses import replace
+    base = os.path.join(data_root, "sf0.01")
+    inputs = GovernanceInputs.load(spark, base, ("lineage_log", "query_log"))
+    loose = Datasets(inputs, BUNDLED_SETTINGS)
+    strict = Datasets(inputs, replace(BUNDLED_SETTINGS, literal_catalog=True, lineage_cap=None))
+    full = Datasets(inputs, replace(BUNDLED_SETTINGS, lineage_cap=None))
+    assert strict.table_lineage.count() <= full.table_lineage.count()
+    assert strict.query_activity.agg({"query_count": "sum"}).first()[0] <= \
+        loose.query_activity.agg({"query_count": "sum"}).first()[0]
+    assert strict.table_lineage.filter(
+        ~(_names_catalog("source_table_full_name") | _names_catalog("target_table_full_name"))).count() == 0
+
+
+def _names_catalog(column):
+    """Whether a name column starts with the literal catalog prefix (NULL counts as no)."""
+    from pyspark.sql import functions as F
+    return F.coalesce(F.col(column).startswith("prod_sales."), F.lit(False))
