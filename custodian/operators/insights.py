@@ -179,3 +179,38 @@ def query_failures(history: DataFrame, catalog: str, as_of, days: int = 30,
             .withColumn("failure_rate",
                         F.round(F.col("failed") / (F.col("finished") + F.col("failed")
                                                    + F.col("canceled")), 4)))
+
+
+def grant_gaps(privileges: DataFrame, schema_tags: DataFrame) -> DataFrame:
+    """Per business owner: grantees that can read an owned schema but hold no USE SCHEMA on it.
+
+    Such a reader cannot actually reach the schema's tables; these are the
+    grants that record maintenance would add. Grants are reduced to distinct
+    (catalog, schema, grantee) triples before any join.
+    """
+    from custodian.operators.catalog import READ_PRIVILEGES, USE_SCHEMA
+    from custodian.operators.governance import owner_tags
+    key = ["catalog_name", "schema_name", "grantee"]
+    readers = (privileges.filter(F.col("privilege_type").isin(*READ_PRIVILEGES))
+               .groupBy(*key).agg(F.count(F.lit(1)).alias("read_grants")))
+    users = privileges.filter(F.col("privilege_type") == USE_SCHEMA).select(*key).distinct()
+    return (readers.join(users, key, "left_anti")
+            .join(owner_tags(schema_tags), ["catalog_name", "schema_name"], "inner")
+            .select("business_owner", *key, "read_grants"))
+
+
+def stale_upstreams(freshness: DataFrame, reach: DataFrame) -> DataFrame:
+    """Owned base tables in Critical freshness that still feed other tables.
+
+    ``reach`` is the lineage closure (table, downstream table, fewest hops);
+    it is summarised per table before the join, so each table meets one row.
+    """
+    impact = (reach.groupBy(F.col("table_full_name").alias("full_name"))
+              .agg(F.count(F.lit(1)).alias("downstream_tables"),
+                   F.max("hops").alias("farthest_hops")))
+    critical = (freshness.filter(F.col("freshness_status") == "Critical")
+                .withColumn("full_name", F.concat("table_catalog", F.lit("."), "table_schema",
+                                                  F.lit("."), "table_name")))
+    return (critical.join(impact, "full_name", "inner")
+            .select("table_catalog", "table_schema", "table_name", "business_owner",
+                    "hours_since_update", "downstream_tables", "farthest_hops"))

@@ -439,3 +439,16 @@ def query_failures_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ds = bundled_datasets(spark, base_dir, QUERIES)
     s = ds.settings
     return insights.query_failures(ds.inputs.query_log, s.catalog, s.as_of, s.days)
+
+
+def grant_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readers of owned schemas without USE SCHEMA, attributed to the schema's owner."""
+    ds = bundled_datasets(spark, base_dir, PERMS)
+    return insights.grant_gaps(ds.inputs.schema_grants, ds.inputs.schema_tag_log)
+
+
+def stale_upstreams_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Critical owned tables that still feed downstream tables, with the size of their reach."""
+    from custodian.operators.graph import lineage_reach
+    ds = bundled_datasets(spark, base_dir, FRESH + LINEAGE)
+    return insights.stale_upstreams(ds.table_freshness, lineage_reach(spark, ds.inputs.lineage_log))

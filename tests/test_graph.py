@@ -76,3 +76,25 @@ def test_log_graph(spark, data_root, sub):
     assert got == brute_reach(edges)
     comps = {r[0]: (r[1], r[2]) for r in lineage_components(spark, df).collect()}
     assert comps == brute_components(edges)
+
+
+def test_stale_upstreams_counts_reachable_tables(spark, data_root):
+    from custodian.plans.dashboard import stale_upstreams_job, table_freshness_job
+    base = os.path.join(data_root, "sf0.01")
+    rows = pq.read_table(os.path.join(base, "lineage_log.parquet"),
+                         columns=["source_table_full_name", "target_table_full_name"]).to_pylist()
+    edges = {(r["source_table_full_name"], r["target_table_full_name"]) for r in rows
+             if r["source_table_full_name"] is not None and r["target_table_full_name"] is not None}
+    reach = brute_reach(edges)
+    fanout = defaultdict(list)
+    for (a, _), hops in reach.items():
+        fanout[a].append(hops)
+    expected = []
+    for r in table_freshness_job(spark, base).collect():
+        name = f"{r.table_catalog}.{r.table_schema}.{r.table_name}"
+        if r.freshness_status == "Critical" and name in fanout:
+            expected.append((name, r.business_owner, len(fanout[name]), max(fanout[name])))
+    got = [(f"{r.table_catalog}.{r.table_schema}.{r.table_name}", r.business_owner,
+            r.downstream_tables, r.farthest_hops) for r in stale_upstreams_job(spark, base).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert got
