@@ -7,6 +7,8 @@ grows with the data it stands beside.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from custodian.operators import generators as gen
@@ -60,15 +62,12 @@ def demo_sizes(spark: SparkSession, base_dir: str) -> dict[str, int]:
     leads and transactions ``lineitem``, budgets twice ``region`` and
     employees ``supplier``.
     """
-    return {
-        "customers": rows(spark, base_dir, "customer"),
-        "orders": rows(spark, base_dir, "orders"),
-        "campaigns": rows(spark, base_dir, "part"),
-        "leads": rows(spark, base_dir, "lineitem"),
-        "transactions": rows(spark, base_dir, "lineitem"),
-        "budgets": 2 * rows(spark, base_dir, "region"),
-        "employees": rows(spark, base_dir, "supplier"),
-    }
+    names = ("customer", "orders", "part", "lineitem", "region", "supplier")
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        n = dict(zip(names, pool.map(lambda t: rows(spark, base_dir, t), names)))
+    return {"customers": n["customer"], "orders": n["orders"], "campaigns": n["part"],
+            "leads": n["lineitem"], "transactions": n["lineitem"], "budgets": 2 * n["region"],
+            "employees": n["supplier"]}
 
 
 def gen_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:

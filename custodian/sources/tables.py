@@ -54,7 +54,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_catalog_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """Scan table ``name`` registered in Spark's catalog under ``namespace`` (``catalog.schema``)."""
+    return spark.table(f"{namespace}.{name}")
+
+
 def read_tables(spark: SparkSession, base_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Read several tables from a folder of Parquet tables, or from a catalog namespace.
+
+    ``base_dir`` of the form ``catalog:<namespace>`` reads catalog tables
+    ``<namespace>.<name>``; anything else is a folder path.
+    """
+    if base_dir.startswith("catalog:"):
+        namespace = base_dir[len("catalog:"):]
+        return {name: read_catalog_table(spark, namespace, name) for name in names}
     return {name: read_table(spark, base_dir, name) for name in names}
 
 

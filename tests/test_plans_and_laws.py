@@ -174,3 +174,14 @@ def _names_catalog(column):
     """Whether a name column starts with the literal catalog prefix (NULL counts as no)."""
     from pyspark.sql import functions as F
     return F.coalesce(F.col(column).startswith("prod_sales."), F.lit(False))
+
+
+def test_inputs_from_a_catalog_namespace(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    for name in ("schema_tag_log", "schema_registry", "table_registry"):
+        spark.read.parquet(os.path.join(base, f"{name}.parquet")).createOrReplaceGlobalTempView(name)
+    names = ("schema_tag_log", "schema_registry", "table_registry")
+    from_catalog = Datasets(GovernanceInputs.load(spark, "catalog:global_temp", names), BUNDLED_SETTINGS)
+    from_files = Datasets(GovernanceInputs.load(spark, base, names), BUNDLED_SETTINGS)
+    assert sorted(map(tuple, from_catalog.owned_schemas.collect()), key=str) == \
+        sorted(map(tuple, from_files.owned_schemas.collect()), key=str)
