@@ -257,8 +257,8 @@ def log_health_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_system_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Presence and type of every column the governance datasets read."""
-    from custodian.sources.tables import check_system_tables
-    return check_system_tables(spark, read_tables(spark, base_dir, GOVERNANCE_INPUTS))
+    from custodian.sources.tables import check_system_tables, readable_tables
+    return check_system_tables(spark, readable_tables(spark, base_dir, GOVERNANCE_INPUTS))
 
 
 # Report jobs ---------------------------------------------------------------------

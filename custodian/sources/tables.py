@@ -84,13 +84,16 @@ def field_type(schema: T.StructType, dotted: str) -> T.DataType | None:
     return current
 
 
-def column_report(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, bool, str | None]]:
-    """(table, column, present, type) for every required column of the given inputs."""
+def column_report(tables: Mapping[str, DataFrame | None]) -> list[tuple[str, str, bool, str | None]]:
+    """(table, column, present, type) for every required column of the given inputs.
+
+    A table given as None (it could not be read) has every column absent.
+    """
     rows = []
     for name, columns in REQUIRED_COLUMNS.items():
         if name not in tables:
             continue
-        schema = tables[name].schema
+        schema = tables[name].schema if tables[name] is not None else T.StructType([])
         for column in columns:
             found = field_type(schema, column)
             rows.append((name, column, found is not None,
@@ -106,7 +109,20 @@ CHECK_SCHEMA = T.StructType([
 ])
 
 
-def check_system_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+def readable_tables(spark: SparkSession, base_dir: str,
+                    names: Iterable[str]) -> dict[str, DataFrame | None]:
+    """Like ``read_tables``, with None for a table that does not exist."""
+    from pyspark.errors import AnalysisException
+    found: dict[str, DataFrame | None] = {}
+    for name in names:
+        try:
+            found.update(read_tables(spark, base_dir, [name]))
+        except AnalysisException:
+            found[name] = None
+    return found
+
+
+def check_system_tables(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
     """One row per required column: whether it exists and its Spark type.
 
     Only the schemas are inspected; no data is read.

@@ -185,3 +185,14 @@ def test_inputs_from_a_catalog_namespace(spark, data_root):
     from_files = Datasets(GovernanceInputs.load(spark, base, names), BUNDLED_SETTINGS)
     assert sorted(map(tuple, from_catalog.owned_schemas.collect()), key=str) == \
         sorted(map(tuple, from_files.owned_schemas.collect()), key=str)
+
+
+def test_check_reports_a_missing_table_as_absent_columns(spark, data_root, scratch_dir):
+    import shutil
+    for name in ("audit_log", "usage_log"):
+        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), scratch_dir)
+    rows = dashboard.check_system_tables_job(spark, scratch_dir).collect()
+    assert len(rows) == 48
+    present = {r.table_name for r in rows if r.present}
+    assert present == {"audit_log", "usage_log"}
+    assert all(r.data_type is None for r in rows if not r.present)
