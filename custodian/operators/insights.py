@@ -214,3 +214,41 @@ def stale_upstreams(freshness: DataFrame, reach: DataFrame) -> DataFrame:
     return (critical.join(impact, "full_name", "inner")
             .select("table_catalog", "table_schema", "table_name", "business_owner",
                     "hours_since_update", "downstream_tables", "farthest_hops"))
+
+
+def owner_access(events: DataFrame, schema_tags: DataFrame) -> DataFrame:
+    """Who touched each owner's schemas: catalog audit events per business owner and user.
+
+    An event belongs to the schema named by the first two dot-separated parts
+    of its object; a repeated owner tag does not count an event twice. Events
+    are first reduced per (catalog, schema, user) and
+    per distinct object, so the join with the owner tags sees small
+    aggregates instead of individual events.
+    """
+    from custodian.functions.columns import name_part
+    from custodian.operators.governance import owner_tags
+    scoped = (events.filter(F.col("user_email").isNotNull() & F.col("object_accessed").isNotNull())
+              .withColumn("catalog_name", name_part(F.col("object_accessed"), 1))
+              .withColumn("schema_name", name_part(F.col("object_accessed"), 2)))
+    per_object = (scoped.groupBy("catalog_name", "schema_name", "user_email", "object_accessed")
+                  .agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last")))
+    per_schema = (per_object.groupBy("catalog_name", "schema_name", "user_email")
+                  .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("objects"),
+                       F.max("last").alias("last")))
+    owners = owner_tags(schema_tags).distinct()
+    return (per_schema.join(owners, ["catalog_name", "schema_name"], "inner")
+            .groupBy("business_owner", "user_email")
+            .agg(F.sum("n").alias("access_events"), F.sum("objects").alias("distinct_objects"),
+                 F.max("last").alias("last_access")))
+
+
+def dormant_tables(freshness: DataFrame, events: DataFrame) -> DataFrame:
+    """Owned base tables that no catalog audit read named in the window: archive candidates."""
+    reads = (events.filter(F.col("action_name").isin(*READ_ACTIONS)
+                           & F.col("object_accessed").isNotNull())
+             .select(F.col("object_accessed").alias("full_name")).distinct())
+    named = freshness.withColumn("full_name", F.concat("table_catalog", F.lit("."), "table_schema",
+                                                       F.lit("."), "table_name"))
+    return (named.join(reads, "full_name", "left_anti")
+            .select("table_catalog", "table_schema", "table_name", "business_owner",
+                    "freshness_status", "last_altered", "hours_since_update"))

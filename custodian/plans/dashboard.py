@@ -452,3 +452,15 @@ def stale_upstreams_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from custodian.operators.graph import lineage_reach
     ds = bundled_datasets(spark, base_dir, FRESH + LINEAGE)
     return insights.stale_upstreams(ds.table_freshness, lineage_reach(spark, ds.inputs.lineage_log))
+
+
+def owner_access_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog audit events of the last 30 days on each owner's schemas, per user."""
+    ds = bundled_datasets(spark, base_dir, AUDIT + ("schema_tag_log",))
+    return insights.owner_access(ds.audit_trail_full, ds.inputs.schema_tag_log)
+
+
+def dormant_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owned base tables that no catalog audit read named in the last 30 days."""
+    ds = bundled_datasets(spark, base_dir, FRESH + AUDIT)
+    return insights.dormant_tables(ds.table_freshness, ds.audit_trail_full)
