@@ -9,6 +9,7 @@ validate their inputs against it before writing anything.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -65,10 +66,16 @@ def read_tables(spark: SparkSession, base_dir: str, names: Iterable[str]) -> dic
     ``base_dir`` of the form ``catalog:<namespace>`` reads catalog tables
     ``<namespace>.<name>``; anything else is a folder path.
     """
+    names = list(names)
     if base_dir.startswith("catalog:"):
         namespace = base_dir[len("catalog:"):]
         return {name: read_catalog_table(spark, namespace, name) for name in names}
-    return {name: read_table(spark, base_dir, name) for name in names}
+    if len(names) == 1:
+        return {names[0]: read_table(spark, base_dir, names[0])}
+    # Listing files and reading Parquet footers is driver-side I/O; do it for all tables at once.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        frames = pool.map(lambda n: read_table(spark, base_dir, n), names)
+        return dict(zip(names, frames))
 
 
 def field_type(schema: T.StructType, dotted: str) -> T.DataType | None:
