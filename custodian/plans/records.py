@@ -51,14 +51,3 @@ def table_inventory_job(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return catalog.table_inventory(read_table(spark, base_dir, "lineage_log"))
 
-
-def lineage_reach_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every table downstream of every table in the lineage graph, with the fewest hops."""
-    from custodian.operators.graph import lineage_reach
-    return lineage_reach(spark, read_table(spark, base_dir, "lineage_log"))
-
-
-def lineage_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Connected data-flow islands of the lineage graph, labelled by their smallest table name."""
-    from custodian.operators.graph import lineage_components
-    return lineage_components(spark, read_table(spark, base_dir, "lineage_log"))
