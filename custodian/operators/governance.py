@@ -9,6 +9,7 @@ UTC date of ``as_of`` minus ``days`` and has no upper bound.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
@@ -175,12 +176,22 @@ def catalog_match(full_name: Column, catalog: str, literal: bool = False) -> Col
     return full_name.like(f"{catalog}.%")
 
 
+def fixed_prefix(pattern: str) -> str:
+    """The text of a LIKE pattern before its first wildcard or escape."""
+    return re.split(r"[_%\\]", pattern, maxsplit=1)[0]
+
+
 def table_lineage(lineage: DataFrame, catalog: str, as_of: datetime, days: int = 30,
                   limit: int | None = 500, literal: bool = False) -> DataFrame:
     """Lineage edges dated within the window touching ``catalog`` at either end, newest first."""
     start = window_start(as_of, days)
-    touches = (catalog_match(F.col("source_table_full_name"), catalog, literal)
-               | catalog_match(F.col("target_table_full_name"), catalog, literal))
+    src, dst = F.col("source_table_full_name"), F.col("target_table_full_name")
+    touches = catalog_match(src, catalog, literal) | catalog_match(dst, catalog, literal)
+    prefix = fixed_prefix(f"{catalog}.%")
+    if not literal and prefix:
+        # Implied by the pattern; as plain prefix tests it reaches the Parquet reader, which
+        # skips row groups by their min/max statistics.
+        touches = (src.startswith(prefix) | dst.startswith(prefix)) & touches
     edges = (lineage
              .filter((F.col("event_date") >= date_literal(start)) & touches)
              .select(*LINEAGE_COLUMNS))

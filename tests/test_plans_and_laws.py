@@ -41,6 +41,7 @@ def test_lineage_window_reaches_the_scan(datasets):
     plan = plan_of(datasets.table_lineage)
     assert "TakeOrderedAndProject" in plan
     assert "GreaterThanOrEqual(event_date,2026-12-01)" in plan
+    assert "StringStartsWith(source_table_full_name,prod)" in plan
     assert "entity_run_id" not in plan
 
 
