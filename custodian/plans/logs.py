@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custodian.functions.columns import literal_rows
 from custodian.operators import ingest
 from custodian.session import fresh_dir, use_utc
 from custodian.sources.tables import read_table
@@ -48,9 +49,10 @@ def audit_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _result(spark: SparkSession, path: str, shape: DataFrame, columns) -> DataFrame:
     """The table at ``path``, or no rows of ``shape`` when no micro-batch had data."""
-    current = ingest.existing_table(spark, path, shape.select(*columns).schema)
+    schema = shape.select(*columns).schema
+    current = ingest.existing_table(spark, path, schema)
     if current is None:
-        return shape.select(*columns).limit(0)
+        return literal_rows(spark, [], schema)
     return current.select(*columns)
 
 

@@ -5,6 +5,8 @@ from datetime import datetime, timedelta, timezone
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from compare import row_bag
 from custodian.operators import governance as gov
 from custodian.operators import ingest
@@ -64,7 +66,7 @@ def test_merging_in_chunks_equals_one_merge(spark, tmp_path_factory, spec, cut):
     one = str(tmp_path_factory.mktemp("one"))
     two = str(tmp_path_factory.mktemp("two"))
     ingest.ingest_audit(spark, df, f"{one}/t", f"{one}/q")
-    ingest.ingest_audit(spark, df.filter(df.event_id.isin(first)) if first else df.limit(0),
+    ingest.ingest_audit(spark, df.filter(df.event_id.isin(sorted(first)) if first else F.lit(False)),
                         f"{two}/t", f"{two}/q")
     ingest.ingest_audit(spark, df, f"{two}/t", f"{two}/q")
     ingest.ingest_audit(spark, df, f"{two}/t", f"{two}/q")
