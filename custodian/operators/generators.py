@@ -36,8 +36,14 @@ def _id() -> F.Column:
     return F.col("id")
 
 
+# Upper bound on generated rows per partition, so that huge tables get enough tasks and files.
+ROWS_PER_PARTITION = 4_000_000
+
+
 def _ids(spark: SparkSession, n: int) -> DataFrame:
-    return spark.range(n)
+    """Ids 0..n-1 split into at least one partition per ``ROWS_PER_PARTITION`` rows."""
+    parts = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION), 1)
+    return spark.range(0, n, 1, parts)
 
 
 def _days_after(start: date, offset) -> F.Column:
