@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custodian.functions.columns import midnight_utc, name_part, window_start
+from custodian.operators.catalog import READ_PRIVILEGES, USE_SCHEMA
+from custodian.operators.governance import BASE_TABLE_TYPES, mentions, owner_tags
+
 # Audit actions that read a table's data or metadata.
 READ_ACTIONS = ("getTable", "generateTemporaryTableCredential")
 
@@ -136,7 +140,6 @@ def unowned_schemas(schema_tags: DataFrame, schemata: DataFrame, tables: DataFra
     letters after dropping case, blanks and punctuation), which is usually a
     misspelling to fix.
     """
-    from custodian.operators.governance import BASE_TABLE_TYPES, owner_tags
     key = ["catalog_name", "schema_name"]
     counts = (tables.filter(F.col("table_type").isin(*BASE_TABLE_TYPES))
               .groupBy(F.col("table_catalog").alias("catalog_name"),
@@ -164,8 +167,6 @@ def query_failures(history: DataFrame, catalog: str, as_of, days: int = 30,
     ``failure_rate`` is failed / (finished + failed + canceled), rounded to 4
     places; running statements are not counted.
     """
-    from custodian.functions.columns import midnight_utc, window_start
-    from custodian.operators.governance import mentions
     start = window_start(as_of, days)
     status = F.col("execution_status")
     done = (history.filter((F.col("start_time") >= midnight_utc(start))
@@ -188,8 +189,6 @@ def grant_gaps(privileges: DataFrame, schema_tags: DataFrame) -> DataFrame:
     grants that record maintenance would add. Grants are reduced to distinct
     (catalog, schema, grantee) triples before any join.
     """
-    from custodian.operators.catalog import READ_PRIVILEGES, USE_SCHEMA
-    from custodian.operators.governance import owner_tags
     key = ["catalog_name", "schema_name", "grantee"]
     readers = (privileges.filter(F.col("privilege_type").isin(*READ_PRIVILEGES))
                .groupBy(*key).agg(F.count(F.lit(1)).alias("read_grants")))
@@ -225,8 +224,6 @@ def owner_access(events: DataFrame, schema_tags: DataFrame) -> DataFrame:
     per distinct object, so the join with the owner tags sees small
     aggregates instead of individual events.
     """
-    from custodian.functions.columns import name_part
-    from custodian.operators.governance import owner_tags
     scoped = (events.filter(F.col("user_email").isNotNull() & F.col("object_accessed").isNotNull())
               .withColumn("catalog_name", name_part(F.col("object_accessed"), 1))
               .withColumn("schema_name", name_part(F.col("object_accessed"), 2)))

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from custodian.operators import governance as gov
 from custodian.operators import insights, reports
 from custodian.session import use_utc
-from custodian.sources.tables import GOVERNANCE_INPUTS, read_tables, require_columns
+from custodian.operators.graph import lineage_reach
+from custodian.sources.tables import (
+    GOVERNANCE_INPUTS,
+    check_system_tables,
+    read_tables,
+    readable_tables,
+    require_columns,
+)
 
 # The bundled jobs report as of noon UTC on the last day the logs cover.
 REPORT_CLOCK = datetime(2026, 12, 31, 12, 0, 0, tzinfo=timezone.utc)
@@ -257,7 +264,6 @@ def log_health_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_system_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Presence and type of every column the governance datasets read."""
-    from custodian.sources.tables import check_system_tables, readable_tables
     return check_system_tables(spark, readable_tables(spark, base_dir, GOVERNANCE_INPUTS))
 
 
@@ -449,7 +455,6 @@ def grant_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stale_upstreams_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Critical owned tables that still feed downstream tables, with the size of their reach."""
-    from custodian.operators.graph import lineage_reach
     ds = bundled_datasets(spark, base_dir, FRESH + LINEAGE)
     return insights.stale_upstreams(ds.table_freshness, lineage_reach(spark, ds.inputs.lineage_log))
 
