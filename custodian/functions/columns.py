@@ -65,9 +65,10 @@ def literal_rows(spark: SparkSession, rows, schema: T.StructType | str) -> DataF
     to evaluate it. Meant for a handful of rows such as row counts or
     configuration records, never for data. ``schema`` is a StructType or DDL.
     """
-    fields = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).fields
+    struct = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
-               for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                       for f in struct.fields])
+    # One cast of the whole array names and types every field at once.
+    values = F.array(*[F.struct(*[F.lit(v) for v in row]) for row in rows])
+    return spark.range(1).select(F.inline(values.cast(T.ArrayType(struct))))

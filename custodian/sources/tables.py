@@ -122,13 +122,15 @@ CHECK_SCHEMA = T.StructType([
 def readable_tables(spark: SparkSession, base_dir: str,
                     names: Iterable[str]) -> dict[str, DataFrame | None]:
     """Like ``read_tables``, with None for a table that does not exist."""
-    found: dict[str, DataFrame | None] = {}
-    for name in names:
+    def attempt(name: str) -> DataFrame | None:
         try:
-            found.update(read_tables(spark, base_dir, [name]))
+            return read_tables(spark, base_dir, [name])[name]
         except AnalysisException:
-            found[name] = None
-    return found
+            return None
+
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        return dict(zip(names, pool.map(attempt, names)))
 
 
 def check_system_tables(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
