@@ -83,6 +83,8 @@ def merge_new_rows(spark: SparkSession, incoming: DataFrame, table: str, key: st
 
 def quarantine_rows(spark: SparkSession, rejected: DataFrame, table: str) -> None:
     """Append rejected rows, less those already quarantined (as a multiset)."""
+    if rejected.isEmpty():
+        return
     earlier = existing_table(spark, table, rejected.schema)
     if earlier is not None:
         rejected = rejected.exceptAll(earlier.select(*rejected.columns))
