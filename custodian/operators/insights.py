@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custodian.functions.columns import midnight_utc, name_part, window_start
+from custodian.functions.columns import date_literal, midnight_utc, name_part, window_start
 from custodian.operators.catalog import READ_PRIVILEGES, USE_SCHEMA
 from custodian.operators.governance import BASE_TABLE_TYPES, mentions, owner_tags
 
@@ -249,3 +249,18 @@ def dormant_tables(freshness: DataFrame, events: DataFrame) -> DataFrame:
     return (named.join(reads, "full_name", "left_anti")
             .select("table_catalog", "table_schema", "table_name", "business_owner",
                     "freshness_status", "last_altered", "hours_since_update"))
+
+
+def consumption_by_unit(usage: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Daily usage per SKU, product and unit within the window.
+
+    The dashboard's consumption adds DBU, GB and GB-month quantities
+    together; keeping the unit apart makes each total meaningful.
+    Retractions and restatements still net against their originals by
+    summation, since a retraction repeats its original's quantity negated.
+    """
+    start = window_start(as_of, days)
+    return (usage.filter(F.col("usage_date") >= date_literal(start))
+            .groupBy("usage_date", "sku_name", "billing_origin_product", "usage_unit")
+            .agg(F.sum("usage_quantity").alias("total_quantity"),
+                 F.count_if(F.col("record_type") != "ORIGINAL").alias("corrections")))

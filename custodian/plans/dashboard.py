@@ -469,3 +469,9 @@ def dormant_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Owned base tables that no catalog audit read named in the last 30 days."""
     ds = bundled_datasets(spark, base_dir, FRESH + AUDIT)
     return insights.dormant_tables(ds.table_freshness, ds.audit_trail_full)
+
+
+def consumption_by_unit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily usage per SKU, product and unit over the last 30 days, with correction counts."""
+    ds = bundled_datasets(spark, base_dir, USAGE)
+    return insights.consumption_by_unit(ds.inputs.usage_log, ds.settings.as_of, ds.settings.days)
