@@ -156,9 +156,9 @@ def test_redelivery_storm_of_one_key_counts_once(spark, scratch_dir):
     rows = [("hot", when, "unityCatalog", "getTable")] * 5000 + \
            [("a", when, "unityCatalog", "getTable"), ("b", when, "unityCatalog", "getSchema")]
     batch = spark.createDataFrame(rows, schema).repartition(8)
-    logs._refresh_touched(spark, logs.catalog_event_keys(batch), f"{scratch_dir}/keys",
+    logs.refresh_touched(spark, logs.catalog_event_keys(batch), f"{scratch_dir}/keys",
                           f"{scratch_dir}/result", "event_id", "day", logs.access_counts)
-    logs._refresh_touched(spark, logs.catalog_event_keys(batch), f"{scratch_dir}/keys",
+    logs.refresh_touched(spark, logs.catalog_event_keys(batch), f"{scratch_dir}/keys",
                           f"{scratch_dir}/result", "event_id", "day", logs.access_counts)
     got = {r.action_name: r.event_count for r in spark.read.parquet(f"{scratch_dir}/result").collect()}
     assert got == {"getTable": 2, "getSchema": 1}
