@@ -1,4 +1,7 @@
-"""Catalog record operators: idempotence, exact keys, and the demo scenario."""
+"""Catalog record operators: idempotence, exact keys, and the demo scenario.
+
+The hand-written tags, grants and runs are made up for the tests.
+"""
 
 import os
 from datetime import datetime, timezone

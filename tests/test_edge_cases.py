@@ -1,4 +1,7 @@
-"""Small hand-written inputs for the semantics that are easy to get wrong."""
+"""Small hand-written inputs for the semantics that are easy to get wrong.
+
+Every row here (users, e-mails, tables, amounts) is made up for the tests.
+"""
 
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal

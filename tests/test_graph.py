@@ -1,4 +1,7 @@
-"""Lineage reach and components against breadth-first search and union-find in Python."""
+"""Lineage reach and components against breadth-first search and union-find in Python.
+
+The small graph's table names are made up for the tests.
+"""
 
 import os
 from collections import defaultdict, deque
