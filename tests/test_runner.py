@@ -12,6 +12,7 @@ def test_registry_names_every_job():
     assert {"table_freshness", "widget_refresh", "demo_setup", "lineage_reach",
             "audit_stream_ingest", "owner_access"} <= names
     assert all(callable(job) for job in jobs().values())
+    assert [n for n, job in jobs().items() if not (job.__doc__ or "").strip()] == []
 
 
 def test_list_and_run(spark, data_root, capsys, scratch_dir):
