@@ -88,22 +88,29 @@ def apply_grants(privileges: DataFrame, requests: DataFrame, grantor: str = "adm
 def lineage_edges(runs: DataFrame) -> DataFrame:
     """One edge per distinct source of each run.
 
-    ``runs`` has one row per run: ``sources`` (array of table names),
-    target_table_full_name, entity_type and event_time. Catalog and schema
-    are the first and second dot-separated parts of each name.
+    ``runs`` describes each run by target_table_full_name, entity_type and
+    event_time, and its sources either as an array column ``sources`` (one
+    row per run) or as one row per (run, source) with a column
+    ``source_table_full_name`` and any run identifier columns. The long form
+    is deduplicated as a hash aggregate, so a run read a very large number of
+    times costs one partial row per partition. Catalog and schema are the
+    first and second dot-separated parts of each name.
     """
     source = F.col("source_table_full_name")
     target = F.col("target_table_full_name")
-    return (runs
-            .select(F.explode(F.array_distinct(F.filter("sources", lambda s: s.isNotNull())))
-                    .alias("source_table_full_name"),
-                    "target_table_full_name", "entity_type", "event_time")
-            .select(source, target,
-                    name_part(source, 1).alias("source_table_catalog"),
-                    name_part(source, 2).alias("source_table_schema"),
-                    name_part(target, 1).alias("target_table_catalog"),
-                    name_part(target, 2).alias("target_table_schema"),
-                    "entity_type", "event_time"))
+    if "sources" in runs.columns:
+        pairs = runs.select(
+            F.explode(F.array_distinct(F.filter("sources", lambda s: s.isNotNull())))
+            .alias("source_table_full_name"),
+            "target_table_full_name", "entity_type", "event_time")
+    else:
+        pairs = runs.filter(source.isNotNull()).distinct()
+    return pairs.select(source, target,
+                        name_part(source, 1).alias("source_table_catalog"),
+                        name_part(source, 2).alias("source_table_schema"),
+                        name_part(target, 1).alias("target_table_catalog"),
+                        name_part(target, 2).alias("target_table_schema"),
+                        "entity_type", "event_time")
 
 
 def table_inventory(lineage: DataFrame) -> DataFrame:
