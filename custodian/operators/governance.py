@@ -204,7 +204,16 @@ def mentions(text: Column, catalog: str, literal: bool = False) -> Column:
     """Whether a statement mentions ``catalog``: ``LIKE '%<catalog>%'`` or, literally, a substring."""
     if literal:
         return text.contains(catalog)
-    return text.like(f"%{catalog}%")
+    pattern = f"%{catalog}%"
+    # Each wildcard-free piece of the pattern must occur in a match; plain substring tests
+    # reject most statements before the pattern (a regular expression) is evaluated.
+    pieces = [p for p in re.split(r"[_%]", catalog) if p]
+    if "\\" in catalog or not pieces:
+        return text.like(pattern)
+    cheap = text.contains(pieces[0])
+    for piece in pieces[1:]:
+        cheap = cheap & text.contains(piece)
+    return cheap & text.like(pattern)
 
 
 def query_activity(history: DataFrame, catalog: str, as_of: datetime, days: int = 30,
