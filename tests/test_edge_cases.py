@@ -252,3 +252,13 @@ def test_query_activity_pattern(spark, literal, expected):
     assert row.query_count == expected
     assert row.total_duration_secs == Decimal("1.000000")
     assert row.query_date == datetime(2026, 12, 31)
+
+
+@pytest.mark.parametrize("catalog", ["prod_sales", "a%b", "x_y_z", "plain"])
+def test_mentions_prefilter_agrees_with_the_pattern(spark, catalog):
+    texts = ["select 1", "prod_sales.a", "prodXsales", "sales prod", "PROD_SALES", None,
+             "a%b", "aXYZb", "ab", "x_y_z", "x1y2z", "xyz", "plain text", "plai"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(gov.mentions(F.col("t"), catalog)).collect()]
+    want = [r[0] for r in df.select(F.col("t").like(f"%{catalog}%")).collect()]
+    assert [bool(g) for g in got] == [bool(w) for w in want]
