@@ -47,6 +47,13 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 
 GOVERNANCE_INPUTS: tuple[str, ...] = tuple(REQUIRED_COLUMNS)
 
+# Columns of the clean audit table that audit ingestion writes; the datasets accept it in
+# place of the raw log.
+CLEAN_AUDIT_COLUMNS: tuple[str, ...] = (
+    "event_time", "event_date", "user_email", "action_name", "object_accessed",
+    "service_name", "source_ip_address", "status_code",
+)
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` under ``base_dir`` (a Parquet file or folder)."""
@@ -146,8 +153,14 @@ class MissingColumnsError(ValueError):
 
 
 def require_columns(tables: Mapping[str, DataFrame]) -> None:
-    """Raise ``MissingColumnsError`` naming every absent required column."""
-    missing = [f"{t}.{c}" for t, c, present, _ in column_report(tables) if not present]
+    """Raise ``MissingColumnsError`` naming every absent required column.
+
+    An audit input may also be the clean audit table (``CLEAN_AUDIT_COLUMNS``).
+    """
+    clean_audit = ("audit_log" in tables and tables["audit_log"] is not None and all(
+        field_type(tables["audit_log"].schema, c) is not None for c in CLEAN_AUDIT_COLUMNS))
+    missing = [f"{t}.{c}" for t, c, present, _ in column_report(tables)
+               if not present and not (t == "audit_log" and clean_audit)]
     absent_tables = [t for t in tables if t not in REQUIRED_COLUMNS]
     if missing:
         raise MissingColumnsError("inputs lack required columns: " + ", ".join(missing))

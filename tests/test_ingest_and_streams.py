@@ -178,3 +178,18 @@ def test_audit_datasets_read_the_clean_partitioned_table(spark, data_root, scrat
     from_raw = gov.audit_trail(raw.dropDuplicates(["event_id"]), as_of, limit=None)
     assert row_bag(from_clean.collect()) == row_bag(from_raw.collect())
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(from_clean)
+
+
+def test_governance_inputs_accept_the_clean_audit_table(spark, data_root, scratch_dir):
+    from custodian.plans.dashboard import BUNDLED_SETTINGS, Datasets, GovernanceInputs
+    from custodian.sources.tables import require_columns
+
+    raw = audit(spark, data_root, "sf0.01")
+    ingest.ingest_audit(spark, raw, f"{scratch_dir}/audit", f"{scratch_dir}/quarantine")
+    clean = spark.read.parquet(f"{scratch_dir}/audit")
+    require_columns({"audit_log": clean})
+    # The clean table holds each event once, so compare with the raw log without redeliveries.
+    once = raw.dropDuplicates(["event_id"])
+    from_raw = Datasets(GovernanceInputs(*([None] * 4), once, None, None, None), BUNDLED_SETTINGS)
+    from_clean = Datasets(GovernanceInputs(*([None] * 4), clean, None, None, None), BUNDLED_SETTINGS)
+    assert row_bag(from_clean.audit_trail.collect()) == row_bag(from_raw.audit_trail.collect())
