@@ -264,3 +264,30 @@ def consumption_by_unit(usage: DataFrame, as_of, days: int = 30) -> DataFrame:
             .groupBy("usage_date", "sku_name", "billing_origin_product", "usage_unit")
             .agg(F.sum("usage_quantity").alias("total_quantity"),
                  F.count_if(F.col("record_type") != "ORIGINAL").alias("corrections")))
+
+
+# A three-part table name as it appears in statement text (names are lower case).
+TABLE_NAME_PATTERN = r"[a-z0-9_]+\.[a-z0-9_]+\.[a-z0-9_]+"
+
+
+def table_query_counts(history: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Per table named in finished statements of the window: statements, users and last use.
+
+    Whole statement texts are scanned, lower-cased, for three-part names;
+    a statement naming a table several times counts once for it. The
+    per-(statement, table) rows are deduplicated and then aggregated with a
+    partial step, so a table named by most statements is no hot spot.
+    """
+    start = window_start(as_of, days)
+    named = (history
+             .filter((F.col("execution_status") == "FINISHED")
+                     & (F.col("start_time") >= midnight_utc(start)))
+             .select("statement_id", "executed_by", "start_time",
+                     F.explode(F.regexp_extract_all(F.lower(F.col("statement_text")),
+                                                    F.lit(TABLE_NAME_PATTERN), 0))
+                     .alias("table_full_name"))
+             .distinct())
+    return (named.groupBy("table_full_name")
+            .agg(F.count(F.lit(1)).alias("statements"),
+                 F.count_distinct("executed_by").alias("users"),
+                 F.max("start_time").alias("last_queried")))

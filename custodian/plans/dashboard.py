@@ -475,3 +475,9 @@ def consumption_by_unit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily usage per SKU, product and unit over the last 30 days, with correction counts."""
     ds = bundled_datasets(spark, base_dir, USAGE)
     return insights.consumption_by_unit(ds.inputs.usage_log, ds.settings.as_of, ds.settings.days)
+
+
+def table_query_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tables named in finished statements of the last 30 days, with statement and user counts."""
+    ds = bundled_datasets(spark, base_dir, QUERIES)
+    return insights.table_query_counts(ds.inputs.query_log, ds.settings.as_of, ds.settings.days)
