@@ -72,7 +72,7 @@ SELECT table_name, column_name, duck_type IS NOT NULL AS present,
            WHEN duck_type = 'BIGINT' THEN 'bigint'
            WHEN duck_type = 'INTEGER' THEN 'int'
            WHEN duck_type = 'DATE' THEN 'date'
-           WHEN duck_type IN ('TIMESTAMP WITH TIME ZONE', 'TIMESTAMP') THEN 'timestamp'
+           WHEN duck_type LIKE 'TIMESTAMP%' THEN 'timestamp'
            WHEN duck_type = 'BOOLEAN' THEN 'boolean'
            WHEN duck_type = 'DOUBLE' THEN 'double'
            WHEN duck_type LIKE 'DECIMAL(%' THEN lower(replace(duck_type, ' ', ''))
