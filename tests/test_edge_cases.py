@@ -262,3 +262,53 @@ def test_mentions_prefilter_agrees_with_the_pattern(spark, catalog):
     got = [r[0] for r in df.select(gov.mentions(F.col("t"), catalog)).collect()]
     want = [r[0] for r in df.select(F.col("t").like(f"%{catalog}%")).collect()]
     assert [bool(g) for g in got] == [bool(w) for w in want]
+
+
+def test_owner_access_counts_each_event_once_despite_repeated_tags(spark):
+    from custodian.operators import insights
+    tags = spark.createDataFrame([("c", "s", "business_owner", "o"), ("c", "s", "business_owner", "o"),
+                                  ("c", "t", "business_owner", "p")], TAGS)
+    t = ago(1)
+    trail = gov.audit_trail(audit_rows(spark, [
+        event(t, params={"full_name_arg": "c.s.x"}), event(t, params={"full_name_arg": "c.s.y"}),
+        event(t, params={"full_name_arg": "c.s.x"}, email="v@x"),
+        event(t, params={"full_name_arg": "c.t.z"}), event(t, params={"name": "bare"}),
+        event(t, params={"full_name_arg": "c.s.x"}, email=None)]), AS_OF, limit=None)
+    got = {(r.business_owner, r.user_email): (r.access_events, r.distinct_objects)
+           for r in insights.owner_access(trail, tags).collect()}
+    assert got == {("o", "u@x"): (2, 2), ("o", "v@x"): (1, 1), ("p", "u@x"): (1, 1)}
+
+
+def test_grant_gaps_and_dormant_tables(spark):
+    from custodian.operators import insights
+    grants = spark.createDataFrame([
+        ("admin", "g1", "c", "s", "SELECT", "NO", "NONE"),
+        ("admin", "g2", "c", "s", "SELECT", "NO", "NONE"),
+        ("admin", "g2", "c", "s", "USE SCHEMA", "NO", "NONE"),
+        ("admin", "g3", "c", "u", "ALL PRIVILEGES", "NO", "NONE")],
+        "grantor string, grantee string, catalog_name string, schema_name string, "
+        "privilege_type string, is_grantable string, inherited_from string")
+    tags = spark.createDataFrame([("c", "s", "business_owner", "o")], TAGS)
+    gaps = [(r.business_owner, r.grantee, r.read_grants)
+            for r in insights.grant_gaps(grants, tags).collect()]
+    assert gaps == [("o", "g1", 1)]
+    tables = spark.createDataFrame([("c", "s", "read", "MANAGED", ago(1), "u"),
+                                    ("c", "s", "idle", "MANAGED", ago(100), "u")], TABLES)
+    fresh = gov.table_freshness(tables, tags, AS_OF)
+    trail = gov.audit_trail(audit_rows(spark, [
+        event(ago(1), params={"full_name_arg": "c.s.read"}),
+        event(ago(1), action="getSchema", params={"full_name_arg": "c.s.idle"})]), AS_OF, limit=None)
+    assert [r.table_name for r in insights.dormant_tables(fresh, trail).collect()] == ["idle"]
+
+
+def test_unowned_schemas_show_near_miss_owner_tags(spark):
+    from custodian.operators import insights
+    tags = spark.createDataFrame([("c", "owned", "business_owner", "o"),
+                                  ("c", "typo", "Business_Owner ", "x@y"),
+                                  ("c", "typo", "tier", "gold")], TAGS)
+    schemata = spark.createDataFrame([("c", "owned", "o"), ("c", "typo", None), ("c", "bare", "b@y")],
+                                     "catalog_name string, schema_name string, schema_owner string")
+    tables = spark.createDataFrame([("c", "typo", "t", "MANAGED", ago(1), "u")], TABLES)
+    got = {r.schema_name: (r.schema_owner, r.base_tables, r.near_miss_tag, r.near_miss_value)
+           for r in insights.unowned_schemas(tags, schemata, tables).collect()}
+    assert got == {"typo": (None, 1, "Business_Owner ", "x@y"), "bare": ("b@y", 0, None, None)}
