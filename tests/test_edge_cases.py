@@ -312,3 +312,20 @@ def test_unowned_schemas_show_near_miss_owner_tags(spark):
     got = {r.schema_name: (r.schema_owner, r.base_tables, r.near_miss_tag, r.near_miss_value)
            for r in insights.unowned_schemas(tags, schemata, tables).collect()}
     assert got == {"typo": (None, 1, "Business_Owner ", "x@y"), "bare": ("b@y", 0, None, None)}
+
+
+def test_table_query_counts_reads_whole_texts_once_per_statement(spark):
+    from custodian.operators import insights
+    start = ago(2)
+    # Made-up statements for this test; the last name sits past a long padding.
+    history = spark.createDataFrame([
+        ("q1", "u", start, "SELECT * FROM Main.Sales.Orders JOIN main.sales.orders o", "FINISHED"),
+        ("q2", "v", start, "insert into main.sales.orders select 1", "FINISHED"),
+        ("q3", "v", start, "select * from main.sales.orders", "RUNNING"),
+        ("q4", "w", start, " " * 20000 + "from a.b.c", "FINISHED"),
+        ("q5", "w", AS_OF - timedelta(days=40), "from a.b.c", "FINISHED")],
+        "statement_id string, executed_by string, start_time timestamp, statement_text string, "
+        "execution_status string")
+    got = {r.table_full_name: (r.statements, r.users)
+           for r in insights.table_query_counts(history, AS_OF).collect()}
+    assert got == {"main.sales.orders": (2, 2), "a.b.c": (1, 1)}
