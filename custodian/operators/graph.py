@@ -93,9 +93,9 @@ def lineage_components(spark: SparkSession, lineage: DataFrame) -> DataFrame:
     ``component_size`` is the number of tables sharing the component.
     """
     ensure_checkpoint_dir(spark)
-    edges = (edge_set(lineage).filter(F.col("src") != F.col("dst"))
-             .select(F.col("src").alias("u"), F.col("dst").alias("v"))
-             .checkpoint())
+    pairs = edge_set(lineage).checkpoint()
+    edges = (pairs.filter(F.col("src") != F.col("dst"))
+             .select(F.col("src").alias("u"), F.col("dst").alias("v")))
     while True:
         star = _small_star(_large_star(edges)).checkpoint()
         settled = (star.withColumn("new", F.lit(True))
@@ -105,8 +105,8 @@ def lineage_components(spark: SparkSession, lineage: DataFrame) -> DataFrame:
         edges = star
         if settled:
             break
-    tables = (edge_set(lineage).select(F.col("src").alias("node"))
-              .unionByName(edge_set(lineage).select(F.col("dst").alias("node")))
+    tables = (pairs.select(F.col("src").alias("node"))
+              .unionByName(pairs.select(F.col("dst").alias("node")))
               .distinct())
     pointers = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     labelled = (tables.join(pointers, "node", "left")
