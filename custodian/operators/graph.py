@@ -87,6 +87,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """For every node of undirected edges (u, v): the smallest node connected to it.
+
+    Returns ``node`` and ``root``; a component's smallest node has no row.
+    Every round's edges are checkpointed. The rounds end when one changes
+    nothing, which the number of edges and the sum of their hashes tell.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.filter(F.col("u") != F.col("v")).select("u", "v")
+    seen = None
+    while True:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        state = edges.agg(F.count(F.lit(1)),
+                          F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        seen = state
+
+
 def lineage_components(spark: SparkSession, lineage: DataFrame) -> DataFrame:
     """Weakly connected components: every table with the smallest name connected to it.
 
@@ -94,21 +113,11 @@ def lineage_components(spark: SparkSession, lineage: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     pairs = edge_set(lineage).checkpoint()
-    edges = (pairs.filter(F.col("src") != F.col("dst"))
-             .select(F.col("src").alias("u"), F.col("dst").alias("v")))
-    while True:
-        star = _small_star(_large_star(edges)).checkpoint()
-        settled = (star.withColumn("new", F.lit(True))
-                   .join(edges.withColumn("old", F.lit(True)), ["u", "v"], "full_outer")
-                   .filter(F.col("new").isNull() | F.col("old").isNull())
-                   .isEmpty())
-        edges = star
-        if settled:
-            break
+    pointers = (smallest_reachable(pairs.select(F.col("src").alias("u"), F.col("dst").alias("v")))
+                .withColumnRenamed("root", "component"))
     tables = (pairs.select(F.col("src").alias("node"))
               .unionByName(pairs.select(F.col("dst").alias("node")))
               .distinct())
-    pointers = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     labelled = (tables.join(pointers, "node", "left")
                 .select("node", F.coalesce("component", "node").alias("component")))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
