@@ -58,20 +58,24 @@ def existing_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The table at ``path`` read with ``schema``, or None when nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def merge_new_rows(spark: SparkSession, incoming: DataFrame, table: str, key: str,
                    partition_col: str) -> None:
     """Append to ``table`` the incoming rows whose ``key`` it lacks, one row per key.
 
+    Rows with one key are copies of each other, so whole rows are made
+    distinct: a hash aggregate, which one row per key and column choice is not.
     The table is Parquet partitioned by ``partition_col``; a row's partition
     value must be a function of its key (copies of an event share a date).
     The write is rebalanced on the partition column: adaptive execution
     merges small days into one writer and splits a busy day over several.
     """
-    fresh = incoming.dropDuplicates([key])
+    fresh = incoming.distinct()
     current = existing_table(spark, table, incoming.schema)
     if current is not None:
         touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
@@ -94,12 +98,9 @@ def quarantine_rows(spark: SparkSession, rejected: DataFrame, table: str) -> Non
 def ingest(spark: SparkSession, clean: DataFrame, valid: Column, table: str, quarantine: str,
            key: str, partition_col: str) -> None:
     """Merge valid rows into ``table`` and set the rest aside in ``quarantine``."""
-    flagged = clean.withColumn("_valid", F.coalesce(valid, F.lit(False))).persist()
-    try:
-        merge_new_rows(spark, flagged.filter("_valid").drop("_valid"), table, key, partition_col)
-        quarantine_rows(spark, flagged.filter(~F.col("_valid")).drop("_valid"), quarantine)
-    finally:
-        flagged.unpersist()
+    valid = F.coalesce(valid, F.lit(False))
+    merge_new_rows(spark, clean.filter(valid), table, key, partition_col)
+    quarantine_rows(spark, clean.filter(~valid), quarantine)
 
 
 def ingest_audit(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> None:
@@ -115,4 +116,3 @@ def ingest_lineage(spark: SparkSession, raw: DataFrame, table: str, quarantine:
 def read_ingested(spark: SparkSession, table: str, columns) -> DataFrame:
     """The merged table with columns in their declared order."""
     return spark.read.parquet(table).select(*columns)
-

@@ -2,8 +2,10 @@
 
 The batch jobs merge a raw log into a clean, date-partitioned table; the
 streaming jobs read a log as a file stream and keep a table current. Each
-job works in a new folder under the shared folder and returns the table it
-maintains.
+returns the table that it maintains in the folder ``target``. Started again with
+the same target, a job goes on where it stopped: batch jobs merge into the
+table, streaming jobs find their progress. Without a target, a job works in a
+new folder under the shared folder.
 """
 
 from __future__ import annotations
@@ -17,29 +19,32 @@ from custodian.sources.tables import read_table
 from custodian.streaming import logs
 
 
-def audit_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def audit_ingest_job(spark: SparkSession, base_dir: str,
+                     target: str | None = None) -> DataFrame:
     """Merge the raw audit log into a clean audit table, one row per event."""
     use_utc(spark)
-    root = fresh_dir(spark, "audit-ingest")
+    root = target or fresh_dir(spark, "audit-ingest")
     ingest.ingest_audit(spark, read_table(spark, base_dir, "audit_log"),
                         f"{root}/audit", f"{root}/quarantine")
     return ingest.read_ingested(spark, f"{root}/audit", ingest.AUDIT_COLUMNS)
 
 
-def lineage_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def lineage_ingest_job(spark: SparkSession, base_dir: str,
+                       target: str | None = None) -> DataFrame:
     """Merge the raw lineage log into a clean edge table, one row per record."""
     use_utc(spark)
-    root = fresh_dir(spark, "lineage-ingest")
+    root = target or fresh_dir(spark, "lineage-ingest")
     ingest.ingest_lineage(spark, read_table(spark, base_dir, "lineage_log"),
                           f"{root}/lineage", f"{root}/quarantine")
     return ingest.read_ingested(spark, f"{root}/lineage", ingest.LINEAGE_COLUMNS)
 
 
-def audit_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def audit_stream_ingest_job(spark: SparkSession, base_dir: str,
+                            target: str | None = None) -> DataFrame:
     """Stream the audit log into the clean audit table until it is caught up."""
     use_utc(spark)
-    root = fresh_dir(spark, "audit-stream")
-    stream = logs.stream_table(spark, base_dir, "audit_log", files_per_batch=1)
+    root = target or fresh_dir(spark, "audit-stream")
+    stream = logs.stream_table(spark, base_dir, "audit_log")
     logs.audit_stream_ingest(spark, stream, f"{root}/audit", f"{root}/quarantine",
                              f"{root}/checkpoint")
     return _result(spark, f"{root}/audit",
@@ -56,36 +61,36 @@ def _result(spark: SparkSession, path: str, shape: DataFrame, columns) -> DataFr
     return current.select(*columns)
 
 
-def access_over_time_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def access_over_time_stream_job(spark: SparkSession, base_dir: str,
+                                target: str | None = None) -> DataFrame:
     """Daily distinct catalog audit events per action, kept from the audit log as a stream."""
     use_utc(spark)
-    root = fresh_dir(spark, "access-stream")
-    stream = logs.stream_table(spark, base_dir, "audit_log", files_per_batch=1)
+    root = target or fresh_dir(spark, "access-stream")
+    stream = logs.stream_table(spark, base_dir, "audit_log")
     logs.maintain_access_counts(spark, stream, f"{root}/keys", f"{root}/result",
                                 f"{root}/checkpoint")
     shape = logs.access_counts(logs.catalog_event_keys(read_table(spark, base_dir, "audit_log")))
     return _result(spark, f"{root}/result", shape, ["event_day", "action_name", "event_count"])
 
 
-def consumption_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def consumption_stream_job(spark: SparkSession, base_dir: str,
+                           target: str | None = None) -> DataFrame:
     """Daily usage per SKU and product, kept from the billing log as a stream."""
     use_utc(spark)
-    root = fresh_dir(spark, "usage-stream")
-    stream = logs.stream_table(spark, base_dir, "usage_log", files_per_batch=1)
+    root = target or fresh_dir(spark, "usage-stream")
+    stream = logs.stream_table(spark, base_dir, "usage_log")
     logs.maintain(spark, logs.consumption_totals(stream), f"{root}/result", f"{root}/checkpoint")
     shape = logs.consumption_totals(read_table(spark, base_dir, "usage_log"))
     return _result(spark, f"{root}/result", shape, shape.columns)
 
 
-def lineage_edge_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def lineage_edge_stream_job(spark: SparkSession, base_dir: str,
+                            target: str | None = None) -> DataFrame:
     """The current lineage graph with first and last sightings, kept from the lineage log as a stream."""
     use_utc(spark)
-    root = fresh_dir(spark, "edge-stream")
-    stream = logs.stream_table(spark, base_dir, "lineage_log", files_per_batch=1)
+    root = target or fresh_dir(spark, "edge-stream")
+    stream = logs.stream_table(spark, base_dir, "lineage_log")
     logs.maintain_edge_sightings(spark, stream, f"{root}/records", f"{root}/result",
                                  f"{root}/checkpoint")
-    shape = logs.edge_sightings(logs.edge_records(read_table(spark, base_dir, "lineage_log"),
-                                                   logs.EDGE_BUCKETS))
-    return _result(spark, f"{root}/result", shape,
-                   ["source_table_full_name", "target_table_full_name", "first_seen", "last_seen",
-                    "sightings"])
+    shape = logs.edge_sightings(logs.edge_records(read_table(spark, base_dir, "lineage_log")))
+    return logs.edge_graph(_result(spark, f"{root}/result", shape, shape.columns))

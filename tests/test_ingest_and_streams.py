@@ -4,10 +4,13 @@ import os
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import row_bag
 from custodian.operators import ingest
+from custodian.plans import logs as plans_logs
 from custodian.sources.tables import read_table
 from custodian.streaming import logs
 
@@ -91,7 +94,7 @@ def test_audit_stream_resumes_without_duplicates_or_gaps(spark, data_root, scrat
     table, quarantine, checkpoint = (f"{scratch_dir}/{n}" for n in ("audit", "quarantine", "cp"))
     for upto in (2, 5, 5):
         stage(parts, source, upto)
-        stream = logs.stream_table(spark, f"{scratch_dir}/source", "audit_log", files_per_batch=1)
+        stream = logs.stream_table(spark, f"{scratch_dir}/source", "audit_log", batch_bytes=1)
         logs.audit_stream_ingest(spark, stream, table, quarantine, checkpoint)
     got = ingest.read_ingested(spark, table, ingest.AUDIT_COLUMNS)
     assert row_bag(got.collect()) == row_bag(expected_clean_audit(audit(spark, data_root)).collect())
@@ -105,7 +108,7 @@ def run_stream_in_steps(spark, data_root, scratch_dir, name, start, pieces=4):
     result = f"{scratch_dir}/result"
     for upto in (1, 3, pieces, pieces):
         stage(parts, source, upto)
-        stream = logs.stream_table(spark, source_root, name, files_per_batch=1)
+        stream = logs.stream_table(spark, source_root, name, batch_bytes=1)
         start(stream, result, f"{scratch_dir}/cp")
     return spark.read.parquet(result)
 
@@ -135,9 +138,9 @@ def test_consumption_stream_matches_batch_totals(spark, data_root, scratch_dir):
 
 def test_edge_stream_matches_batch_graph(spark, data_root, scratch_dir):
     def start(stream, result, cp):
-        logs.maintain_edge_sightings(spark, stream, f"{scratch_dir}/records", result, cp, buckets=8)
+        logs.maintain_edge_sightings(spark, stream, f"{scratch_dir}/records", result, cp)
 
-    got = run_stream_in_steps(spark, data_root, scratch_dir, "lineage_log", start)
+    got = logs.edge_graph(run_stream_in_steps(spark, data_root, scratch_dir, "lineage_log", start))
     raw = read_table(spark, os.path.join(data_root, "odd"), "lineage_log")
     expected = (raw.filter(F.col("source_table_full_name").isNotNull()
                            & F.col("target_table_full_name").isNotNull())
@@ -193,3 +196,48 @@ def test_governance_inputs_accept_the_clean_audit_table(spark, data_root, scratc
     from_raw = Datasets(GovernanceInputs(*([None] * 4), once, None, None, None), BUNDLED_SETTINGS)
     from_clean = Datasets(GovernanceInputs(*([None] * 4), clean, None, None, None), BUNDLED_SETTINGS)
     assert row_bag(from_clean.audit_trail.collect()) == row_bag(from_raw.audit_trail.collect())
+
+
+@pytest.mark.parametrize("job, log", [
+    ("audit_stream_ingest", "audit_log"), ("access_over_time_stream", "audit_log"),
+    ("consumption_stream", "usage_log"), ("lineage_edge_stream", "lineage_log")])
+def test_a_second_start_takes_up_old_files_and_counts_each_row_once(spark, data_root, scratch_dir, job, log):
+    run = getattr(plans_logs, f"{job}_job")
+    parts = split_table(spark, data_root, log, f"{scratch_dir}/parts", 2)
+    source, target = f"{scratch_dir}/source", f"{scratch_dir}/target"
+    stage(parts, f"{source}/{log}.parquet", 1)
+    run(spark, source, target=target).collect()
+    month_ago = os.stat(parts[0]).st_mtime - 30 * 86400
+    os.utime(parts[1], (month_ago, month_ago))
+    stage(parts, f"{source}/{log}.parquet", 2)
+    resumed = run(spark, source, target=target)
+    assert row_bag(resumed.collect()) == row_bag(run(spark, os.path.join(data_root, "odd")).collect())
+
+
+def test_edge_stream_leaves_other_days_alone(spark, scratch_dir):
+    schema = ("record_id string, source_table_full_name string, target_table_full_name string, "
+              "event_time timestamp")
+    # Made-up lineage records for this test.
+    first = spark.createDataFrame([("a", "x", "y", datetime(2026, 12, 1, 9)), ("b", "x", "y", datetime(2026, 12, 2, 9))], schema)
+    late = spark.createDataFrame([("c", "x", "y", datetime(2026, 12, 1, 7)), ("a", "x", "y", datetime(2026, 12, 1, 9))], schema)
+    store, result = f"{scratch_dir}/records", f"{scratch_dir}/result"
+
+    def merge(rows):
+        logs.refresh_touched(spark, logs.edge_records(rows), store, result, "record_id", "day", logs.edge_sightings)
+        return {(folder, day): sorted(os.listdir(f"{folder}/day={day}"))
+                for folder in (store, result) for day in ("2026-12-01", "2026-12-02")}
+
+    before, after = merge(first), merge(late)
+    assert all(before[f, "2026-12-02"] == after[f, "2026-12-02"] for f in (store, result))
+    merge(late)
+    assert [tuple(r) for r in logs.edge_graph(spark.read.parquet(result)).collect()] == [
+        ("x", "y", datetime(2026, 12, 1, 7), datetime(2026, 12, 2, 9), 3)]
+
+
+def test_merge_uses_hash_aggregates_and_raises_other_errors(spark, data_root, scratch_dir):
+    from test_plans_and_laws import plan_of
+    clean = ingest.clean_audit(audit(spark, data_root))
+    assert "SortAggregate" not in plan_of(clean.distinct())
+    with pytest.raises(AnalysisException, match="COLUMN_ALREADY_EXISTS"):
+        ingest.existing_table(spark, scratch_dir, "key string, key string")
+    assert ingest.existing_table(spark, f"{scratch_dir}/absent", clean.schema) is None
