@@ -18,24 +18,37 @@ from custodian.sources.store import TableStore
 from custodian.sources.tables import read_table
 
 
-def order_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly order counts, revenue and status counts per region and category."""
+def written_mart(spark: SparkSession, mart: DataFrame, name: str, target: str | None = None) -> DataFrame:
+    """Write a mart as table ``name`` of the store ``target``, replacing earlier contents, and read it back.
+
+    Without a target the table goes to a new folder under the shared folder.
+    """
+    store = TableStore(spark, target or fresh_dir(spark, "marts"))
+    store.replace(mart, name)
+    return store.read(name)
+
+
+def order_summary_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Monthly order counts, revenue and status counts per region and category, written as a table."""
     use_utc(spark)
-    return marts.order_summary(read_table(spark, base_dir, "order_book"))
+    return written_mart(spark, marts.order_summary(read_table(spark, base_dir, "order_book")),
+                        "order_summary", target)
 
 
-def customer_ltv_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lifetime orders and value for every CRM customer, including those without orders."""
+def customer_ltv_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Lifetime orders and value for every CRM customer, with orders or without, written as a table."""
     use_utc(spark)
-    return marts.customer_ltv(read_table(spark, base_dir, "customer_accounts"),
+    mart = marts.customer_ltv(read_table(spark, base_dir, "customer_accounts"),
                               read_table(spark, base_dir, "order_book"))
+    return written_mart(spark, mart, "customer_ltv", target)
 
 
-def budget_variance_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each budget against actual debit spend of its category and fiscal year."""
+def budget_variance_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Each budget against actual debit spend of its category and fiscal year, written as a table."""
     use_utc(spark)
-    return marts.budget_variance(read_table(spark, base_dir, "budget_plan"),
+    mart = marts.budget_variance(read_table(spark, base_dir, "budget_plan"),
                                  read_table(spark, base_dir, "ledger_entries"))
+    return written_mart(spark, mart, "budget_variance", target)
 
 
 def replace_table_job(spark: SparkSession, base_dir: str) -> DataFrame:

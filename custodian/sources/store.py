@@ -1,8 +1,13 @@
-"""A folder of named Parquet tables.
+"""Named tables in a folder of Parquet files or in Spark's catalog.
 
 Tables are addressed as ``schema.table`` (or a bare name) and live at
 ``<root>/<schema>/<table>``. Writing a name replaces its earlier contents, the
-way ``CREATE OR REPLACE TABLE ... AS`` does. A table must never be replaced by
+way ``CREATE OR REPLACE TABLE ... AS`` does: each write goes to a new version
+folder, and readers take the newest complete one. So a failed write leaves the
+table as it was, nothing in the folder is ever deleted, and old versions stay
+until their owner removes them. A root of the form
+``catalog:<namespace>`` keeps them as catalog tables ``<namespace>.<name>``
+instead, and makes their schema if there is none. A table must never be replaced by
 a plan that reads it: write derived records under a new name or root instead.
 
 Independent tables are written by concurrent Spark jobs from a small pool of
@@ -12,6 +17,9 @@ jobs.
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -26,15 +34,24 @@ class TableStore:
     spark: SparkSession
     root: str
 
+    def catalog_name(self, name: str) -> str | None:
+        """The table's name in Spark's catalog, if the store is kept there."""
+        return f"{self.root.removeprefix('catalog:')}.{name}" if self.root.startswith("catalog:") else None
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name.replace('.', '/')}"
 
     def replace(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
         """Write ``df`` as table ``name``, replacing whatever the name held."""
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        listed = self.catalog_name(name)
+        if listed:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {listed.rpartition('.')[0]}")
+            writer.mode("overwrite").saveAsTable(listed)
+        else:
+            writer.parquet(f"{self.path(name)}/version={time.time_ns():020d}-{uuid.uuid4().hex}")
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several independent tables at once."""
@@ -43,7 +60,15 @@ class TableStore:
                 done.result()
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        listed = self.catalog_name(name)
+        if listed:
+            return self.spark.table(listed)
+        versions = [re.search(r"/version=[^/]+", file)[0] for file in self.spark.read.parquet(self.path(name)).inputFiles()]
+        return self.spark.read.parquet(self.path(name) + max(versions))
+
+    def within(self, name: str) -> TableStore:
+        """A store of its own below this one."""
+        return TableStore(self.spark, f"{self.root}{'.' if self.root.startswith('catalog:') else '/'}{name}")
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()

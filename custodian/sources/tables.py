@@ -132,8 +132,10 @@ def readable_tables(spark: SparkSession, base_dir: str,
     def attempt(name: str) -> DataFrame | None:
         try:
             return read_tables(spark, base_dir, [name])[name]
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                return None
+            raise
 
     names = list(names)
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
