@@ -32,14 +32,18 @@ def edge_set(lineage: DataFrame) -> DataFrame:
             .distinct())
 
 
-def lineage_reach(spark: SparkSession, lineage: DataFrame) -> DataFrame:
+def lineage_reach(spark: SparkSession, lineage: DataFrame,
+                  starts: DataFrame | None = None) -> DataFrame:
     """Every (table, downstream table) joined by a directed path, with the fewest hops.
 
     A table reaches itself only through a cycle. There is no depth limit.
+    ``starts`` limits the search to the tables named in its column ``table``.
     """
     ensure_checkpoint_dir(spark)
     edges = edge_set(lineage).checkpoint()
     level = edges.select(F.col("src").alias("table"), F.col("dst").alias("down"))
+    if starts is not None:
+        level = level.join(starts, "table", "left_semi")
     onward = edges.select(F.col("src").alias("down"), F.col("dst").alias("next"))
     levels = [level.withColumn("hops", F.lit(1))]
     hop = 1

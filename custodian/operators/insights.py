@@ -185,8 +185,9 @@ def query_failures(history: DataFrame, catalog: str, as_of, days: int = 30,
 def grant_gaps(privileges: DataFrame, schema_tags: DataFrame) -> DataFrame:
     """Per business owner: grantees that can read an owned schema but hold no USE SCHEMA on it.
 
-    Such a reader cannot actually reach the schema's tables; these are the
-    grants that record maintenance would add. Grants are reduced to distinct
+    With SELECT alone such a reader cannot reach the schema's tables; ALL
+    PRIVILEGES usually includes the missing right. These are the grants that
+    record maintenance would add. Grants are reduced to distinct
     (catalog, schema, grantee) triples before any join.
     """
     key = ["catalog_name", "schema_name", "grantee"]
@@ -198,6 +199,13 @@ def grant_gaps(privileges: DataFrame, schema_tags: DataFrame) -> DataFrame:
             .select("business_owner", *key, "read_grants"))
 
 
+def critical_tables(freshness: DataFrame) -> DataFrame:
+    """Owned base tables in Critical freshness with their ``full_name``."""
+    return (freshness.filter(F.col("freshness_status") == "Critical")
+            .withColumn("full_name", F.concat("table_catalog", F.lit("."), "table_schema",
+                                              F.lit("."), "table_name")))
+
+
 def stale_upstreams(freshness: DataFrame, reach: DataFrame) -> DataFrame:
     """Owned base tables in Critical freshness that still feed other tables.
 
@@ -207,10 +215,7 @@ def stale_upstreams(freshness: DataFrame, reach: DataFrame) -> DataFrame:
     impact = (reach.groupBy(F.col("table_full_name").alias("full_name"))
               .agg(F.count(F.lit(1)).alias("downstream_tables"),
                    F.max("hops").alias("farthest_hops")))
-    critical = (freshness.filter(F.col("freshness_status") == "Critical")
-                .withColumn("full_name", F.concat("table_catalog", F.lit("."), "table_schema",
-                                                  F.lit("."), "table_name")))
-    return (critical.join(impact, "full_name", "inner")
+    return (critical_tables(freshness).join(impact, "full_name", "inner")
             .select("table_catalog", "table_schema", "table_name", "business_owner",
                     "hours_since_update", "downstream_tables", "farthest_hops"))
 
@@ -270,10 +275,11 @@ def consumption_by_unit(usage: DataFrame, as_of, days: int = 30) -> DataFrame:
 TABLE_NAME_PATTERN = r"[a-z0-9_]+\.[a-z0-9_]+\.[a-z0-9_]+"
 
 
-def table_query_counts(history: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Per table named in finished statements of the window: statements, users and last use.
+def table_query_counts(history: DataFrame, tables: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Per registered table named in finished statements of the window: statements, users and last use.
 
-    Whole statement texts are scanned, lower-cased, for three-part names;
+    Whole statement texts are scanned, lower-cased, for three-part names, and
+    those of ``tables`` are kept: columns and addresses look alike but are none.
     a statement naming a table several times counts once for it. The
     per-(statement, table) rows are deduplicated and then aggregated with a
     partial step, so a table named by most statements is no hot spot.
@@ -287,6 +293,9 @@ def table_query_counts(history: DataFrame, as_of, days: int = 30) -> DataFrame:
                                                     F.lit(TABLE_NAME_PATTERN), 0))
                      .alias("table_full_name"))
              .distinct())
+    known = tables.select(F.lower(F.concat_ws(".", "table_catalog", "table_schema", "table_name"))
+                          .alias("table_full_name"))
+    named = named.join(known, "table_full_name", "left_semi")
     return (named.groupBy("table_full_name")
             .agg(F.count(F.lit(1)).alias("statements"),
                  F.count_distinct("executed_by").alias("users"),

@@ -22,6 +22,7 @@ from custodian.plans.dashboard import (
 from custodian.functions.columns import literal_rows
 from custodian.session import fresh_dir, use_utc
 from custodian.sources.store import TableStore
+from custodian.sources.tables import GOVERNANCE_INPUTS, require_columns
 
 
 def _counts(spark: SparkSession, label: str, store: TableStore, names) -> DataFrame:
@@ -34,6 +35,7 @@ def governance_refresh(spark: SparkSession, inputs: GovernanceInputs, settings:
                        store: TableStore) -> DataFrame:
     """Write the seven datasets into ``store``; one (dataset, row_count) row each."""
     use_utc(spark)
+    require_columns({n: getattr(inputs, n) for n in GOVERNANCE_INPUTS})
     ds = Datasets(inputs, settings)
     store.replace_all(ds.as_dict())
     return _counts(spark, "dataset", store, DATASET_NAMES)
@@ -47,17 +49,19 @@ def widget_refresh(spark: SparkSession, datasets: TableStore, store: TableStore)
     return _counts(spark, "widget", store, list(tables))
 
 
-def governance_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def governance_refresh_job(spark: SparkSession, base_dir: str, target: str | None = None,
+                           settings: ReportSettings = BUNDLED_SETTINGS) -> DataFrame:
     """Validate the inputs in ``base_dir``, write the seven datasets and report their sizes."""
     inputs = GovernanceInputs.load(spark, base_dir)
-    store = TableStore(spark, fresh_dir(spark, "governance"))
-    return governance_refresh(spark, inputs, BUNDLED_SETTINGS, store)
+    store = TableStore(spark, target or fresh_dir(spark, "governance"))
+    return governance_refresh(spark, inputs, settings, store)
 
 
-def widget_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def widget_refresh_job(spark: SparkSession, base_dir: str, target: str | None = None,
+                       settings: ReportSettings = BUNDLED_SETTINGS) -> DataFrame:
     """Write the datasets, then the 23 report tables, and report the report tables' sizes."""
     inputs = GovernanceInputs.load(spark, base_dir)
-    root = fresh_dir(spark, "dashboard")
-    datasets = TableStore(spark, f"{root}/datasets")
-    governance_refresh(spark, inputs, BUNDLED_SETTINGS, datasets)
-    return widget_refresh(spark, datasets, TableStore(spark, f"{root}/widgets"))
+    root = TableStore(spark, target or fresh_dir(spark, "dashboard"))
+    datasets = root.within("datasets")
+    governance_refresh(spark, inputs, settings, datasets)
+    return widget_refresh(spark, datasets, root.within("widgets"))

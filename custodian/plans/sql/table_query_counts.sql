@@ -1,4 +1,4 @@
--- Three-part table names in lower-cased finished statements since 2026-12-01 UTC, counted per table.
+-- Registered tables named in lower-cased finished statements since 2026-12-01 UTC, counted per table.
 WITH named AS (
     SELECT DISTINCT statement_id, executed_by, start_time,
            unnest(regexp_extract_all(lower(statement_text), '[a-z0-9_]+\.[a-z0-9_]+\.[a-z0-9_]+'))
@@ -8,4 +8,6 @@ WITH named AS (
 )
 SELECT table_full_name, CAST(count(*) AS BIGINT) AS statements,
        CAST(count(DISTINCT executed_by) AS BIGINT) AS users, max(start_time) AS last_queried
-FROM named GROUP BY table_full_name
+FROM named
+WHERE table_full_name IN (SELECT lower(table_catalog || '.' || table_schema || '.' || table_name) FROM table_registry)
+GROUP BY table_full_name

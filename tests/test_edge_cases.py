@@ -323,9 +323,12 @@ def test_table_query_counts_reads_whole_texts_once_per_statement(spark):
         ("q2", "v", start, "insert into main.sales.orders select 1", "FINISHED"),
         ("q3", "v", start, "select * from main.sales.orders", "RUNNING"),
         ("q4", "w", start, " " * 20000 + "from a.b.c", "FINISHED"),
-        ("q5", "w", AS_OF - timedelta(days=40), "from a.b.c", "FINISHED")],
+        ("q5", "w", AS_OF - timedelta(days=40), "from a.b.c", "FINISHED"),
+        ("q6", "x", start, "select sales.orders.amount from t where ip = '10.0.0.1' or mail = 'a@b.c.example'", "FINISHED")],
         "statement_id string, executed_by string, start_time timestamp, statement_text string, "
         "execution_status string")
+    tables = spark.createDataFrame([("main", "sales", "orders"), ("a", "b", "c"), ("a", "b", "unused")],
+                                   "table_catalog string, table_schema string, table_name string")
     got = {r.table_full_name: (r.statements, r.users)
-           for r in insights.table_query_counts(history, AS_OF).collect()}
+           for r in insights.table_query_counts(history, tables, AS_OF).collect()}
     assert got == {"main.sales.orders": (2, 2), "a.b.c": (1, 1)}

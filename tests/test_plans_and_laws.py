@@ -3,11 +3,13 @@
 import contextlib
 import io
 import os
+from dataclasses import replace
 
 import pytest
 
 from custodian.plans import dashboard, refresh
 from custodian.plans.dashboard import BUNDLED_SETTINGS, Datasets, GovernanceInputs, widgets
+from custodian.sources.store import TableStore
 from custodian.sources.tables import MissingColumnsError, read_tables, require_columns
 from custodian.sources.tables import check_system_tables
 
@@ -110,12 +112,11 @@ def test_column_contracts(spark, data_root):
 
 def test_refresh_stops_before_writing_on_missing_columns(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "sf0.01")
-    inputs = read_tables(spark, base, ["audit_log"])
-    inputs["audit_log"] = inputs["audit_log"].drop("response")
+    inputs = GovernanceInputs.load(spark, base)
+    broken = replace(inputs, audit_log=inputs.audit_log.drop("response"))
     with pytest.raises(MissingColumnsError, match="response.status_code"):
-        require_columns(inputs)
-    assert not os.path.exists(os.path.join(scratch_dir, "owned_schemas"))
-    assert refresh is not None
+        refresh.governance_refresh(spark, broken, BUNDLED_SETTINGS, TableStore(spark, scratch_dir))
+    assert os.listdir(scratch_dir) == []
 
 
 @pytest.mark.parametrize("sub", ["sf0.01", "sf0.1", "odd"])
@@ -158,7 +159,6 @@ def test_views_for_ad_hoc_sql(spark, datasets):
 
 
 def test_literal_catalog_setting(spark, data_root):
-    from dataclasses import replace
     base = os.path.join(data_root, "sf0.01")
     inputs = GovernanceInputs.load(spark, base, ("lineage_log", "query_log"))
     loose = Datasets(inputs, BUNDLED_SETTINGS)

@@ -1,10 +1,14 @@
 """The command-line runner, the job registry and the shared-folder helpers."""
 
 import os
+import uuid
+
+import pytest
 
 from custodian.__main__ import main
 from custodian.plans.registry import jobs
 from custodian.session import fresh_dir, shared_dir
+from custodian.sources.store import TableStore
 
 
 def test_registry_names_every_job():
@@ -30,3 +34,23 @@ def test_fresh_folders_live_under_the_shared_folder(spark):
     root = shared_dir(spark)
     a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_reports_take_catalog_clock_and_days(spark, data_root, capsys):
+    base = os.path.join(data_root, "sf0.01")
+    main(["query_activity", base, "--catalog", "main", "--as-of", "2026-11-30T12:00", "--days", "5", "--rows", "100000"])
+    printed = capsys.readouterr().out
+    assert "2026-11-25" in printed and "2026-11-24" not in printed
+    with pytest.raises(SystemExit):
+        main(["gen_budgets", base, "--catalog", "main"])
+
+
+@pytest.mark.parametrize("where", ["folder", "catalog"])
+def test_marts_are_tables_that_a_second_run_replaces(spark, data_root, scratch_dir, where):
+    target = scratch_dir if where == "folder" else f"catalog:marts_{uuid.uuid4().hex}"
+    base = os.path.join(data_root, "sf0.001")
+    for name in ("order_summary", "customer_ltv", "budget_variance"):
+        job = jobs()[name]
+        once = job(spark, base, target=target).count()
+        assert once and job(spark, base, target=target).count() == once
+        assert TableStore(spark, target).read(name).count() == once
