@@ -117,10 +117,14 @@ def table_inventory(lineage: DataFrame) -> DataFrame:
     """The latest write of every written table: time, writer and table type.
 
     Among writes sharing the latest time the smallest (writer, type) wins,
-    NULL after any value. The choice is one ``min`` over a struct, which
-    Spark aggregates partially, so a table written very often is no hot spot.
+    NULL after any value. The log is first reduced to the latest time per
+    table, writer and type, which is a hash aggregate with a partial step; the
+    choice is made among those few rows.
     """
-    writes = lineage.filter(F.col("target_table_full_name").isNotNull())
+    writes = (lineage.filter(F.col("target_table_full_name").isNotNull())
+              .groupBy("target_table_catalog", "target_table_schema", "target_table_name",
+                       "created_by", "target_type")
+              .agg(F.max("event_time").alias("event_time")))
     pick = F.min(F.struct(
         (-F.unix_micros(F.col("event_time"))).alias("newest_first"),
         F.col("created_by").isNull().alias("writer_missing"),

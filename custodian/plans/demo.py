@@ -24,31 +24,25 @@ from custodian.sources.store import TableStore
 
 # The demo's schemas: name, comment and business owner.
 DEMO_SCHEMAS = (
-    ("sales_data", "Sales orders, customers, and revenue data", "alice.johnson@acme.com"),
-    ("marketing_data", "Campaign performance and lead generation data", "bob.smith@acme.com"),
-    ("finance_data", "Financial transactions and budget tracking", "alice.johnson@acme.com"),
-    ("hr_data", "Employee records and workforce analytics", "carol.davis@acme.com"),
+    ("sales_data", "Who bought what, and what it brought in", "nora.lind@shop.example"),
+    ("marketing_data", "Campaigns and the interest they raised", "tomas.reyes@shop.example"),
+    ("finance_data", "Ledger and yearly plans per department", "ines.okafor@shop.example"),
+    ("hr_data", "Staff list", "paul.brandt@shop.example"),
 )
 
-# The demo's team grants: schema, privilege, grantee.
-DEMO_GRANTS = (
-    ("sales_data", "USE SCHEMA", "data-analysts"),
-    ("sales_data", "SELECT", "data-analysts"),
-    ("sales_data", "USE SCHEMA", "data-engineers"),
-    ("sales_data", "ALL PRIVILEGES", "data-engineers"),
-    ("sales_data", "USE SCHEMA", "finance-team"),
-    ("sales_data", "SELECT", "finance-team"),
-    ("marketing_data", "USE SCHEMA", "data-analysts"),
-    ("marketing_data", "SELECT", "data-analysts"),
-    ("marketing_data", "USE SCHEMA", "data-engineers"),
-    ("marketing_data", "SELECT", "data-engineers"),
-    ("finance_data", "USE SCHEMA", "finance-team"),
-    ("finance_data", "ALL PRIVILEGES", "finance-team"),
-    ("finance_data", "USE SCHEMA", "data-analysts"),
-    ("finance_data", "SELECT", "data-analysts"),
-    ("hr_data", "USE SCHEMA", "hr-team"),
-    ("hr_data", "ALL PRIVILEGES", "hr-team"),
+# Who works with each schema, and how: every reader also gets USE SCHEMA.
+DEMO_READERS = (
+    ("sales_data", "SELECT", "reporting"),
+    ("sales_data", "SELECT", "support-desk"),
+    ("sales_data", "ALL PRIVILEGES", "shop-platform"),
+    ("marketing_data", "SELECT", "reporting"),
+    ("marketing_data", "SELECT", "growth"),
+    ("finance_data", "SELECT", "auditors"),
+    ("finance_data", "ALL PRIVILEGES", "controllers"),
+    ("hr_data", "ALL PRIVILEGES", "people-office"),
 )
+DEMO_GRANTS = tuple((schema, privilege, who) for schema, right, who in DEMO_READERS
+                    for privilege in (catalog.USE_SCHEMA, right))
 
 GENERATED_TABLES = (
     "sales_data.customers", "sales_data.orders", "marketing_data.campaigns",
