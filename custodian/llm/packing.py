@@ -6,7 +6,8 @@ cutting-stock problem: which patterns (sets of lengths that fill a sequence) use
 up all rests with the fewest sequences. Its linear program is solved over few
 patterns; a knapsack by dynamic programming finds the pattern that would improve
 it most, until none would. Patterns that fill a sequence are used as often as
-their rounded-down share, and take the documents of each class by rank.
+their rounded-down share, further knapsacks plan what that leaves, and each
+pattern takes the documents of its classes by rank.
 
 What no whole pattern takes is laid end to end and cut at the sequences' edges,
 and its last part at powers of two, so it needs no padding.
@@ -73,16 +74,17 @@ def cut(spec: str, end_id: int, size: int) -> Callable[[Iterator[pa.RecordBatch]
     return run
 
 
-def best_pattern(values: np.ndarray) -> tuple[float, np.ndarray]:
+def best_pattern(values: np.ndarray, empty: float = 0.0) -> tuple[float, np.ndarray]:
     """The most valuable use of ``CLASSES`` units; class c takes c units and is worth ``values[c]``.
 
-    A unit may stay empty, which counts as class 0.
+    A unit may stay empty, which is worth ``empty`` and counts as class 0.
     """
     best, last = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1, int)
     for room in range(1, CLASSES + 1):
         worth = values[1:room + 1] + best[room - 1::-1]
         top = int(worth.argmax())
-        last[room], best[room] = (top + 1, worth[top]) if worth[top] >= best[room - 1] else (0, best[room - 1])
+        last[room], best[room] = (top + 1, worth[top]) if worth[top] >= best[room - 1] + empty else (
+            0, best[room - 1] + empty)
     pattern, room = np.zeros(CLASSES + 1), CLASSES
     while room:
         pattern[last[room]] += 1
@@ -126,6 +128,25 @@ def patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
         if times > 0:
             left -= times * pattern
             used.append((pattern, times))
+    # A program stopped early can be worse than no program.
+    return max(used + _leftover_patterns(left), _leftover_patterns(demand), key=lambda found: sum(n for _, n in found))
+
+
+def _leftover_patterns(left: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Full patterns for what rounding leaves: long pieces first, each pattern as often as it fits."""
+    sizes, used = np.arange(CLASSES + 1), []
+    never = -1e9
+    values = np.where(left > 0, sizes * (1 + sizes / CLASSES), never)
+    while (values > 0).any():
+        worth, pattern = best_pattern(values, never)
+        if worth < 0:
+            break
+        pattern = pattern.astype(np.int64)
+        held = pattern > 0
+        times = int((left[held] // pattern[held]).min())
+        left = left - times * pattern
+        used += [(pattern, times)] if times else []
+        values[held & (left < np.maximum(pattern, 1))] = never
     return used
 
 
