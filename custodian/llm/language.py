@@ -177,13 +177,15 @@ SPAN_TYPE = [("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.i
 
 
 def predict(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    width = max(1, len(model.languages))
+
     def finish(group: list[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         ids = pa.concat_arrays([g[0] for g in group])
         counts, letters, sizes, scores = (np.concatenate([g[i] for g in group]) for i in range(1, 5))
         bounds = np.concatenate([[0], np.cumsum(counts)])
         label = courses(scores, bounds)
         text, n = np.repeat(np.arange(len(counts)), counts), len(model.languages)
-        held = np.bincount(text * n + label, sizes, len(counts) * n).reshape(-1, n)
+        held = np.bincount(text * width + label, sizes, len(counts) * width).reshape(-1, width)
         some = letters & (counts > 0)
         names = np.array([*model.languages, NO_LANGUAGE], dtype=object)
         language = names[np.where(some, held.argmax(axis=1), n)]
@@ -206,7 +208,7 @@ def predict(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for i in np.flatnonzero(~letters & (words.counts > 0)):
                 letters[i] = any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode()))
             group.append((rows.column("key"), words.counts, letters, words.ends - words.starts,
-                          model.word_scores(words) if len(words.hashes) else np.zeros((0, len(model.languages)), np.float32)))
+                          model.word_scores(words) if len(words.hashes) else np.zeros((0, width), np.float32)))
             held += len(words.hashes)
             if held >= GROUP_WORDS:
                 yield finish(group)
