@@ -18,7 +18,7 @@ import pandas as pd
 
 from custodian.llm.text import BYTE_BASE, BYTE_VALUES, FOLD, SPACES, ragged, slice_hashes
 
-MOST_PIECES = 1_000_000
+MOST_PIECES = 750_000
 """The memory of met pieces is emptied when it holds this many; results do not depend on it."""
 
 _B = np.arange(256)

@@ -39,7 +39,7 @@ from custodian.llm.text import slices
 MAGIC = b"TOKCODE1"
 RANK_STEP = 512
 NO_ID = -(1 << 63)
-SEGMENT_TOKENS = 4_000_000
+SEGMENT_TOKENS = 2_000_000
 """A segment is closed at the first document that brings it to this many tokens."""
 
 
