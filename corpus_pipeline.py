@@ -16,8 +16,8 @@ from custodian.llm import language, leaks, lines, packing, simhash
 from custodian.llm.queries import documents, tokenizer
 from custodian.session import fresh_dir
 
-LEAST_SHARE = 0.5
-"""A text in which no language has this share of the letters is rejected."""
+LEAST_SHARE = 0.3
+"""A text in which no language has this share of the letters is rejected. Texts in two or three languages stay."""
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
