@@ -1,11 +1,13 @@
 """Lineage graph analysis: downstream reach and connected data-flow islands.
 
 The graph's edges are the distinct (source, target) table pairs of the
-lineage log. Both analyses iterate joins over the edge list until nothing
+lineage log. The analyses iterate joins over the edge list until nothing
 changes; every iteration's result is checkpointed to the shared checkpoint
 folder, which keeps each iteration's plan short and lets a lost executor's
 work be re-read instead of recomputed from the start.
 
+* ``nearest_sources`` is one breadth-first search from many tables together,
+  which keeps a single source per table reached.
 * ``lineage_reach`` is breadth-first search from every table at once: the
   pairs first reached at hop k are extended by one edge, and pairs already
   known are removed, so each pair is produced with its fewest hops.
@@ -20,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodian.functions.columns import name_part
 from custodian.session import ensure_checkpoint_dir
 
 SRC, DST = "source_table_full_name", "target_table_full_name"
@@ -32,30 +35,29 @@ def edge_set(lineage: DataFrame) -> DataFrame:
             .distinct())
 
 
-def lineage_reach(spark: SparkSession, lineage: DataFrame,
-                  starts: DataFrame | None = None) -> DataFrame:
-    """Every (table, downstream table) joined by a directed path, with the fewest hops.
+def directed_reach(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """Every (start, node) joined by a directed path of edges (src, dst), with the fewest hops.
 
-    A table reaches itself only through a cycle. There is no depth limit.
-    ``starts`` limits the search to the tables named in its column ``table``.
+    A node reaches itself only through a cycle. There is no depth limit.
+    ``starts`` limits the search to the nodes named in its column ``start``.
     """
-    ensure_checkpoint_dir(spark)
-    edges = edge_set(lineage).checkpoint()
-    level = edges.select(F.col("src").alias("table"), F.col("dst").alias("down"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint()
+    level = edges.select(F.col("src").alias("start"), F.col("dst").alias("node"))
     if starts is not None:
-        level = level.join(starts, "table", "left_semi")
-    onward = edges.select(F.col("src").alias("down"), F.col("dst").alias("next"))
+        level = level.join(starts, "start", "left_semi")
+    onward = edges.select(F.col("src").alias("node"), F.col("dst").alias("next"))
     levels = [level.withColumn("hops", F.lit(1))]
     hop = 1
     while True:
         hop += 1
-        known = levels[0].select("table", "down")
+        known = levels[0].select("start", "node")
         for earlier in levels[1:]:
-            known = known.unionByName(earlier.select("table", "down"))
-        step = (level.join(onward, "down")
-                .select("table", F.col("next").alias("down"))
+            known = known.unionByName(earlier.select("start", "node"))
+        step = (level.join(onward, "node")
+                .select("start", F.col("next").alias("node"))
                 .distinct()
-                .join(known, ["table", "down"], "left_anti")
+                .join(known, ["start", "node"], "left_anti")
                 .checkpoint())
         if step.isEmpty():
             break
@@ -64,9 +66,76 @@ def lineage_reach(spark: SparkSession, lineage: DataFrame,
     reach = levels[0]
     for more in levels[1:]:
         reach = reach.unionByName(more)
-    return reach.select(F.col("table").alias("table_full_name"),
-                        F.col("down").alias("downstream_full_name"),
-                        F.col("hops").cast("int").alias("hops"))
+    return reach
+
+
+def lineage_reach(spark: SparkSession, lineage: DataFrame,
+                  starts: DataFrame | None = None) -> DataFrame:
+    """Every (table, downstream table) joined by a directed path, with the fewest hops.
+
+    A table reaches itself only through a cycle. There is no depth limit.
+    ``starts`` limits the search to the tables named in its column ``table``.
+    """
+    if starts is not None:
+        starts = starts.withColumnRenamed("table", "start")
+    return directed_reach(edge_set(lineage), starts).select(
+        F.col("start").alias("table_full_name"), F.col("node").alias("downstream_full_name"),
+        F.col("hops").cast("int").alias("hops"))
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per node that edges (src, dst) reach from ``sources``: fewest hops and the nearest source.
+
+    ``sources`` has one column, ``node``. All of them are searched from at once and
+    every node keeps one source only, the smallest name of those equally near, so the
+    result has a row per node, not per pair. Sources themselves are not returned.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint()
+    onward = edges.select(F.col("src").alias("node"), F.col("dst").alias("next"))
+    level = sources.distinct().select("node", F.col("node").alias("source"),
+                                      F.lit(0).alias("hops")).checkpoint()
+    levels = [level]
+    while True:
+        seen = levels[0].select("node")
+        for earlier in levels[1:]:
+            seen = seen.unionByName(earlier.select("node"))
+        level = (level.join(onward, "node")
+                 .groupBy(F.col("next").alias("node"))
+                 .agg(F.min("source").alias("source"))
+                 .join(seen, "node", "left_anti")
+                 .withColumn("hops", F.lit(len(levels)))
+                 .checkpoint())
+        if level.isEmpty():
+            break
+        levels.append(level)
+    found = levels[0]
+    for more in levels[1:]:
+        found = found.unionByName(more)
+    return found.filter("hops > 0")
+
+
+PII_TAG, PII_VALUE = "pii", "true"
+
+
+def pii_spread(lineage: DataFrame, schema_tags: DataFrame) -> DataFrame:
+    """Tables outside the schemas tagged as personal data that are fed from one, however indirectly.
+
+    One such tag row makes a schema personal, whatever other rows say. A table's
+    schema is given by the first two parts of its name.
+    """
+    edges = edge_set(lineage)
+    tagged = (schema_tags.filter((F.col("tag_name") == PII_TAG) & (F.col("tag_value") == PII_VALUE))
+              .select("catalog_name", "schema_name").distinct())
+    personal = (edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+                .distinct()
+                .withColumn("catalog_name", name_part(F.col("node"), 1))
+                .withColumn("schema_name", name_part(F.col("node"), 2))
+                .join(tagged, ["catalog_name", "schema_name"], "left_semi")
+                .select("node"))
+    return nearest_sources(edges, personal).select(
+        F.col("node").alias("table_full_name"), F.col("hops").cast("int").alias("hops"),
+        F.col("source").alias("nearest_source"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -94,3 +94,14 @@ def lineage_edge_stream_job(spark: SparkSession, base_dir: str,
                                  f"{root}/checkpoint")
     shape = logs.edge_sightings(logs.edge_records(read_table(spark, base_dir, "lineage_log")))
     return logs.edge_graph(_result(spark, f"{root}/result", shape, shape.columns))
+
+
+def access_sessions_stream_job(spark: SparkSession, base_dir: str,
+                               target: str | None = None) -> DataFrame:
+    """Every user's access sessions, with denials and addresses, kept from the audit log as a stream."""
+    use_utc(spark)
+    root = target or fresh_dir(spark, "session-stream")
+    stream = logs.stream_table(spark, base_dir, "audit_log")
+    logs.maintain_activity(spark, stream, f"{root}/events", f"{root}/result", f"{root}/checkpoint")
+    shape = logs.activity(logs.user_events(read_table(spark, base_dir, "audit_log")))
+    return logs.access_sessions(_result(spark, f"{root}/result", shape, shape.columns))

@@ -3,11 +3,18 @@
 ``governance_refresh`` validates the inputs, computes the seven datasets with
 one catalog and clock and writes each as a table. ``widget_refresh`` reads
 those tables and writes the 23 report tables. Both replace earlier output of
-the same names and return one row count per written table.
+the same names and return one row count per written table. ``platform_refresh``
+writes the uncapped datasets for several catalogs at once.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -65,3 +72,53 @@ def widget_refresh_job(spark: SparkSession, base_dir: str, target: str | None =
     datasets = root.within("datasets")
     governance_refresh(spark, inputs, settings, datasets)
     return widget_refresh(spark, datasets, root.within("widgets"))
+
+
+PLATFORM_SETTINGS = ReportSettings(as_of=datetime(2026, 11, 30, 18, tzinfo=timezone.utc), audit_cap=None,
+                                   lineage_cap=None)
+PLATFORM_SCHEMA = "governance_platform"
+
+
+def catalog_suffix(catalog: str) -> str:
+    """The ending of a catalog's table names; names that a table cannot carry get a digest to stay apart."""
+    plain = re.sub("[^a-z0-9_]", "_", catalog.lower())
+    return plain if plain == catalog else f"{plain}_{hashlib.sha256(catalog.encode()).hexdigest()[:8]}"
+
+
+def platform_refresh(spark: SparkSession, inputs: GovernanceInputs, settings: ReportSettings,
+                     catalogs: Sequence[str], store: TableStore) -> DataFrame:
+    """Write the datasets of the whole platform once and those of each catalog; one row per table.
+
+    Tables of one catalog are named ``<dataset>_<catalog>``.
+    """
+    use_utc(spark)
+    require_columns({n: getattr(inputs, n) for n in GOVERNANCE_INPUTS})
+    shared = Datasets(inputs, settings)
+    tables = {(None, name): getattr(shared, name) for name in
+              ("owned_schemas", "schema_permissions", "table_freshness", "audit_trail_full", "consumption")}
+    for catalog in catalogs:
+        own = Datasets(inputs, replace(settings, catalog=catalog, lineage_cap=None))
+        tables |= {(catalog, "table_lineage_full"): own.table_lineage, (catalog, "query_activity"): own.query_activity}
+    names = {key: key[1] if key[0] is None else f"{key[1]}_{catalog_suffix(key[0])}" for key in tables}
+    store.replace_all({names[key]: table for key, table in tables.items()})
+    sizes = dict(store.row_counts(names.values()))
+    return literal_rows(spark, [(*key, sizes[name]) for key, name in names.items()],
+                        "catalog_name string, dataset string, row_count bigint")
+
+
+def platform_refresh_job(spark: SparkSession, base_dir: str, target: str | None = None,
+                         settings: ReportSettings = PLATFORM_SETTINGS,
+                         catalogs: Sequence[str] | None = None) -> DataFrame:
+    """Write the governance datasets of every catalog as catalog tables and report their sizes.
+
+    Without ``catalogs``, those of the schema registry are taken. Without ``target``,
+    tables go to the schema ``governance_platform``, made in the shared folder if there is none.
+    """
+    inputs = GovernanceInputs.load(spark, base_dir)
+    if catalogs is None:
+        named = inputs.schema_registry.select("catalog_name").filter("catalog_name IS NOT NULL").distinct()
+        catalogs = sorted(row.catalog_name for row in named.collect())
+    if target is None:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {PLATFORM_SCHEMA} LOCATION '{fresh_dir(spark, 'platform')}'")
+        target = f"catalog:{PLATFORM_SCHEMA}"
+    return platform_refresh(spark, inputs, settings, catalogs, TableStore(spark, target))

@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custodian.plans import business, dashboard, demo, lineage, logs, records, refresh
+from custodian.plans import business, dashboard, demo, lineage, logs, oversight, records, refresh
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     found: dict[str, Job] = {}
-    for module in (dashboard, business, records, lineage, logs, refresh, demo):
+    for module in (dashboard, business, records, lineage, logs, oversight, refresh, demo):
         for attr in dir(module):
             if attr.endswith("_job"):
                 found[attr[:-len("_job")]] = getattr(module, attr)
