@@ -14,12 +14,13 @@ import os
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 
-from custodian.llm.text import BYTE_BASE, BYTE_VALUES, FOLD, SPACES, ragged, slice_hashes
+from custodian.llm.text import BYTE_BASE, BYTE_VALUES, FOLD, SPACES, distinct, ragged, slice_hashes
 
 MOST_PIECES = 750_000
 """The memory of met pieces is emptied when it holds this many; results do not depend on it."""
+PIECES_AT_ONCE = 10_000
+"""Pieces per call of the tokenizer, whose answers take far more memory than the ids in them."""
 
 _B = np.arange(256)
 LETTER = ((_B >= 0x41) & (_B <= 0x5A)) | ((_B >= 0x61) & (_B <= 0x7A))
@@ -51,7 +52,8 @@ class Encoder:
         return Encoder(spec)
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.keys = np.zeros(0, np.uint64)
+        self.slots = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
@@ -79,14 +81,22 @@ class Encoder:
             starts, ends = starts[held], ends[held]
         return starts, ends
 
-    def learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: list[int]) -> None:
+    def learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> None:
+        """Encode new pieces, some at a time, and remember them in the order of their keys."""
         raw = data.tobytes()
-        texts = [raw[s:e].decode() for s, e in zip(starts.tolist(), ends.tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        base = len(self.ends) - 1
-        self.slots.update(zip(keys, range(base, base + len(keys))))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
+        ids, lengths = [self.ids], []
+        for at in range(0, len(keys), PIECES_AT_ONCE):
+            part = slice(at, at + PIECES_AT_ONCE)
+            texts = [raw[s:e].decode() for s, e in zip(starts[part].tolist(), ends[part].tolist())]
+            found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.array([i for x in found for i in x], np.uint32))
+        order = np.argsort(keys)
+        places = np.searchsorted(self.keys, keys[order])
+        self.slots = np.insert(self.slots, places, len(self.ends) - 1 + order)
+        self.keys = np.insert(self.keys, places, keys[order])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate(ids)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and where each text's ids begin and end."""
@@ -96,16 +106,17 @@ class Encoder:
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         hashes = slice_hashes(BYTE_VALUES[data], starts, ends, BYTE_BASE)
-        codes, distinct = pd.factorize(hashes)
-        first = np.empty(len(distinct), np.int64)
-        first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
-        if len(self.slots) > MOST_PIECES:
+        codes, first = distinct(hashes)
+        keys = hashes[first]
+        if len(self.keys) > MOST_PIECES:
             self.forget()
-        keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.slots]
-        if new:
-            self.learn(data, starts[first[new]], ends[first[new]], [keys[i] for i in new])
-        slots = np.array([self.slots[k] for k in keys], np.int64)[codes]
+        places = np.searchsorted(self.keys, keys)
+        met = places < len(self.keys)
+        met[met] = self.keys[places[met]] == keys[met]
+        new = np.flatnonzero(~met)
+        if len(new):
+            self.learn(data, starts[first[new]], ends[first[new]], keys[new])
+        slots = self.slots[np.searchsorted(self.keys, keys)][codes]
         lengths = self.ends[slots + 1] - self.ends[slots]
         bounds = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, offsets)]
         return self.ids[ragged(self.ends[slots], lengths)], bounds

@@ -14,14 +14,13 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodian.llm.text import BYTE_BASE, Words, find_words, mix, ragged, slices
+from custodian.llm.text import BYTE_BASE, Words, distinct, find_words, mix, ragged, slices
 
 ROWS_PER_LANGUAGE = 5_000
 """About how many labelled texts of each language the scores are learned from."""
@@ -87,10 +86,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = find_words(data, offsets, IN_WORD)
         names, code = np.unique(np.array(rows.column("lang").to_pylist(), dtype=object), return_inverse=True)
         lang = np.repeat(code, words.counts)
-        word, bucket = letter_features(data, words.starts, words.ends)
-        script = scripts(data, words.starts) + 2 * BUCKETS
+        codes, first = distinct(words.hashes + lang.astype(np.uint64) * np.uint64(BYTE_BASE))
+        times, lang, starts = np.bincount(codes), lang[first], words.starts[first]
+        word, bucket = letter_features(data, starts, words.ends[first])
+        script = scripts(data, starts) + 2 * BUCKETS
         counts = np.bincount(np.concatenate([lang[word] * FEATURES + bucket, lang * FEATURES + script]),
-                             minlength=1)
+                             np.concatenate([times[word], times]), minlength=1).astype(np.int64)
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(names[some // FEATURES].astype(str)), pa.array(some % FEATURES),
                                           pa.array(counts[some])], names=["lang", "feature", "n"])
@@ -106,12 +107,10 @@ class Model:
 
     def word_scores(self, words: Words) -> np.ndarray:
         """Score of every word for each language, 0 for its best one."""
-        codes, distinct = pd.factorize(words.hashes)
-        first = np.empty(len(distinct), np.int64)
-        first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
+        codes, first = distinct(words.hashes)
         starts, ends = words.starts[first], words.ends[first]
         word, bucket = letter_features(words.data, starts, ends)
-        score = np.stack([np.bincount(word, row[bucket], len(distinct)) for row in self.scores], axis=1)
+        score = np.stack([np.bincount(word, row[bucket], len(first)) for row in self.scores], axis=1)
         candidate = self.written[scripts(words.data, starts)]
         score = np.where(candidate, score, -np.inf)
         score = np.maximum(score - score.max(axis=1, keepdims=True), LEAST_SCORE)

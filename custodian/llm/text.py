@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -45,23 +45,31 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=U64) * U64(BYTE_BASE))
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(base, -1, 1 << 64)
-    out = []
-    for factor in (base, inverse):
-        steps = np.full(size, factor, dtype=U64)
-        steps[0] = 1
-        out.append(np.cumprod(steps, dtype=U64))
-    return out[0], out[1]
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+"""The longest table of powers that this process has needed of each base."""
 
 
 def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """``base**i`` and ``base**-i`` modulo 2**64 for every i below ``size``."""
-    up, down = _powers(base, 1 << max(16, int(size).bit_length()))
+    if base not in _POWERS or len(_POWERS[base][0]) < size:
+        out = []
+        for factor in (base, pow(base, -1, 1 << 64)):
+            steps = np.full(1 << max(16, int(size).bit_length()), factor, dtype=U64)
+            steps[0] = 1
+            out.append(np.cumprod(steps, dtype=U64))
+        _POWERS[base] = out[0], out[1]
+    up, down = _POWERS[base]
     return up[:size], down[:size]
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every hash the number of its distinct value, and for every such value its first place."""
+    codes, values = pd.factorize(hashes)
+    first = np.empty(len(values), np.int64)
+    first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
+    return codes, first
+
+
 def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Hashes of ``values[start:end]`` for every pair of bounds; equal slices hash alike."""
     up, down = powers(base, len(values) + 1)
