@@ -31,7 +31,7 @@ LEAST_SCORE = -6.0
 
 NO_LANGUAGE = "und"
 BUCKETS = 1 << 16
-GROUP_WORDS = 3_000_000
+GROUP_WORDS = 400_000
 """Words whose courses are found together; bounds a task's memory."""
 
 # First code points of runs of scripts; each run ends where the next one begins.

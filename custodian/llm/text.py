@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 """Texts are worked on in slices of about this size, so that memory stays bounded."""
 
 U64 = np.uint64
