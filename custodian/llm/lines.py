@@ -87,13 +87,15 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, long_line: int = 40, e
     runs = repeated_runs(docs, window, long_line).select(
         F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("runs").alias("_runs"))
     start = lambda i: F.when(i == 0, 0).otherwise(F.get(F.col("_runs.end"), i - 1))
-    stop = lambda i: F.coalesce(F.get(F.col("_runs.first"), i), F.size(_lines()))
+    stop = lambda i: F.coalesce(F.get(F.col("_runs.first"), i), F.size("_lines"))
     kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("_runs")),
-                                 lambda i: F.slice(_lines(), start(i) + 1, stop(i) - start(i))))
+                                 lambda i: F.slice("_lines", start(i) + 1, stop(i) - start(i))))
     gone = F.aggregate("_runs", F.lit(0), lambda n, r: n + r.end - r.first)
     found = docs.join(runs, (docs.doc_id == F.col("_id")) & (F.xxhash64(docs.text) == F.col("_version")), "left")
     if not emptied:
         found = found.filter(F.col("_runs").isNull() | (gone < F.size(_lines())))
+    # A column of its own, so that a text is split once and not for every run.
+    found = found.withColumn("_lines", F.when(F.col("_runs").isNotNull(), _lines()))
     counted = [F.coalesce(gone, F.lit(0)).alias(count)] if count else []
     return found.select(
         *[F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
