@@ -2,7 +2,9 @@
 
 Every line is hashed. In each window of ``window`` lines the smallest hash is
 the window's fingerprint, so two equal runs of that length are sure to share
-one. A long line is worth deleting alone and is a window of its own. Windows
+one. A long line is worth deleting alone and is a window of its own, and so is a
+short one that stands in many documents, as headers, footers and notices do
+whatever their neighbours are. Other short lines repeat by chance. Windows
 whose fingerprint stands in a single place are dropped. The others are extended
 over all lines around the shared position: a window whose lines all stood at an
 earlier place is a repeat, and adjoining repeats make up the longest run.
@@ -25,38 +27,46 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _windows(window: int, long_line: int) -> Column:
-    """Every window of a text: first line, number of lines, fingerprint and its place, hash of all lines."""
-    def entry(first: Column, size: int) -> Column:
+def _windows(window: int) -> Column:
+    """Every window of a text: first line, number of lines, fingerprint and its place, hash of all lines.
+
+    ``short`` windows are lines that only count if they stand in many documents.
+    """
+    def entry(first: Column, size: int, short: Column) -> Column:
         held = F.slice("hashes", first + 1, size)
         least = F.array_min(held)
         return F.struct(first.cast("int").alias("first"), F.lit(size).alias("size"), least.alias("print"),
                         (first + F.array_position(held, least) - 1).cast("int").alias("at"),
-                        F.xxhash64(held).alias("whole"))
+                        F.xxhash64(held).alias("whole"), short.alias("short"))
 
     every = F.when(F.size("hashes") >= window, F.transform(
-        F.sequence(F.lit(0), F.size("hashes") - window), lambda i: entry(i, window))).otherwise(F.array())
-    alone = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: F.col("lengths")[i] >= long_line)
-    return F.concat(every, F.transform(alone, lambda i: entry(i, 1))) if window > 1 else every
+        F.sequence(F.lit(0), F.size("hashes") - window), lambda i: entry(i, window, F.lit(False)))).otherwise(F.array())
+    alone = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: F.col("short")[i].isNotNull())
+    return F.concat(every, F.transform(alone, lambda i: entry(i, 1, F.col("short")[i]))) if window > 1 else every
 
 
-def repeated_runs(docs: DataFrame, window: int = 2, long_line: int = 40) -> DataFrame:
+def repeated_runs(docs: DataFrame, window: int = 2, long_line: int = 40, many: int = 50) -> DataFrame:
     """Lines to delete: ``doc_id``, ``version`` (hash of the text) and ``runs`` of (first, end) line numbers."""
     spark = docs.sparkSession
     path = fresh_dir(spark, "lines")
     (docs.filter("doc_id is not null and text != ''")
      .select("doc_id", F.xxhash64("text").alias("version"), _lines().alias("lines"))
      .select("doc_id", "version", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
-             F.transform("lines", F.length).alias("lengths"))
-     .select("doc_id", "version", F.explode(_windows(window, long_line)).alias("w"))
+             F.transform("lines", lambda x: F.when(F.length(x) >= long_line, False).when(x.rlike(r"\p{L}"), True))
+             .alias("short"))
+     .select("doc_id", "version", F.explode(_windows(window)).alias("w"))
      .select("doc_id", "version", "w.*").write.parquet(path))
-    windows = spark.read.parquet(path)
+    windows, short = (spark.read.parquet(path).filter(c) for c in ("not short", "short"))
 
     place = ("doc_id", "version", "at")
     ends = [f(c).alias(f"{n}_{c}") for c in place for n, f in (("least", F.min), ("most", F.max))]
     shared = (windows.groupBy("print").agg(*ends)
               .filter(" or ".join(f"least_{c} != most_{c}" for c in place)).select("print"))
-    matched = windows.join(shared, "print").select("doc_id", "version", "first", "size", "whole")
+    # Distinct places are counted first, so that a line in every document is one row per task here, too.
+    common = (short.groupBy("print").agg(F.count_distinct("doc_id", "version").alias("documents"))
+              .filter(F.col("documents") >= many).select("print"))
+    matched = (windows.join(shared, "print").unionByName(short.join(common, "print"))
+               .select("doc_id", "version", "first", "size", "whole"))
     here = F.struct("doc_id", "version", "first")
     earliest = matched.groupBy("size", "whole").agg(F.min(here).alias("earliest"))
     later = (matched.join(earliest, ["size", "whole"]).filter(here > F.col("earliest"))
@@ -71,20 +81,23 @@ def repeated_runs(docs: DataFrame, window: int = 2, long_line: int = 40) -> Data
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 2, long_line: int = 40, emptied: bool = True,
-                        count: str | None = None) -> DataFrame:
+                        count: str | None = None, many: int = 50) -> DataFrame:
     """All rows and columns of ``docs``, with repeated lines deleted from ``text``.
 
     A line goes if it is part of ``window`` consecutive lines that stood before,
-    or has at least ``long_line`` characters and stood before: in a document of
-    smaller ``doc_id``, or further up in the same one. ``count`` names a further
-    column for the number of deleted lines. A text whose lines all go becomes
-    empty, or its row goes if ``emptied`` is false.
+    or if it stood before and has at least ``long_line`` characters or stands in
+    at least ``many`` documents. Before means in a document of smaller
+    ``doc_id``, or further up in the same one. Blank lines and others without a
+    letter, such as rules and brackets, give a text its form and do not go alone
+    if they are short. ``count`` names a further column for the number of
+    deleted lines. A text whose lines all go becomes empty, or its row goes if
+    ``emptied`` is false.
 
     Null and empty texts stay as they are, and so do rows without ``doc_id``,
     which are not compared. Repeated rows are the same place and keep their
     lines alike; different texts under one id count as different documents.
     """
-    runs = repeated_runs(docs, window, long_line).select(
+    runs = repeated_runs(docs, window, long_line, many).select(
         F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("runs").alias("_runs"))
     start = lambda i: F.when(i == 0, 0).otherwise(F.get(F.col("_runs.end"), i - 1))
     stop = lambda i: F.coalesce(F.get(F.col("_runs.first"), i), F.size("_lines"))

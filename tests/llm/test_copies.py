@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -114,6 +115,7 @@ def test_large_keys_are_tiled(spark, monkeypatch):
 
 def expected_lines(texts):
     seen, out = set(), {}
+    documents = Counter(x for t in texts.values() for x in set((t or "").split("\n")) if any(map(str.isalpha, x)))
     for doc in sorted(texts):
         if not texts[doc]:
             out[doc] = texts[doc]
@@ -121,7 +123,7 @@ def expected_lines(texts):
         held, gone = texts[doc].split("\n"), set()
         for i in range(len(held)):
             for n in (1, 2):
-                if i + n <= len(held) and (n == 2 or len(held[i]) >= 40):
+                if i + n <= len(held) and (n == 2 or len(held[i]) >= 40 or documents[held[i]] >= 50):
                     run = tuple(held[i:i + n])
                     gone |= set(range(i, i + n)) if run in seen else set()
                     seen.add(run)
@@ -142,6 +144,17 @@ def test_repeated_lines(table, small):
     assert "Python" not in lines.drop_repeated_lines(table(rows))._jdf.queryExecution().toString().partition("Physical")[2].replace("Scan ExistingRDD", "")
 
 
+def test_short_lines_of_many_documents(table):
+    rows = [f"start {i}\nOur header\nmiddle {i}\n\nlater {i}\n}}\nend {i}" + "\nBy chance" * (i > 0) for i in range(50)]
+    found = {r.doc_id: r for r in lines.drop_repeated_lines(table(rows), count="gone").collect()}
+    assert {d: r.text for d, r in found.items()} == expected_lines(as_dict(rows))
+    assert found[0].text == rows[0] and found[7].text == "start 7\nmiddle 7\n\nlater 7\n}\nend 7\nBy chance"
+    assert [found[i].gone for i in (0, 1, 49)] == [0, 1, 1]
+    # The same row again is not a further document.
+    twice = table([(i, rows[i]) for i in range(49)] * 2)
+    assert {r.text for r in lines.drop_repeated_lines(twice).collect()} == set(rows[:49])
+
+
 def test_benchmark_matches(spark, table, small, data_root):
     items = [("1", prose(20, 30)), ("2", prose(21, 4)), ("3", None), ("4", ""), ("10", prose(20, 30)), (None, prose(23, 12))]
     rows = [None, "", prose(20, 30)[20:], "x " + prose(21, 4) + " y " + prose(21, 4), prose(22, 2000) + " " + prose(20, 12),
