@@ -6,14 +6,16 @@ places where a search hits are kept and joined along the text to the longest
 verbatim matches. A suffix is only sorted if it begins with words that occur in
 the benchmark, since no search can hit another one.
 
-The benchmark goes to the tasks in blocks of at most ``block_words`` words;
-further blocks read the documents again, so its size is not limited.
+The benchmark goes to the tasks in blocks of at most ``block_words`` words. If
+there are several, each searches all documents and writes what it finds to the
+shared folder before the next one is loaded, so the benchmark's size is not
+limited. Results are joined by a key that every row of the documents gets first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodian.llm.text import ALNUM, FOLD, buffers, find_words, ragged, slices
+from custodian.session import fresh_dir
 
-FOUND = ("doc_id long, n_words long, "
+FOUND = ("{key} long, n_words long, "
          "matches array<struct<start:long,n_words:long,item_id:string,item_start:long>>")
 MATCH_TYPE = pa.struct([("start", pa.int64()), ("n_words", pa.int64()),
                         ("item_id", pa.string()), ("item_start", pa.int64())])
@@ -62,7 +65,7 @@ def as_keys(rows: np.ndarray) -> np.ndarray:
     return flat.view(f"S{4 * rows.shape[1]}").ravel() if len(rows) else np.zeros(0, "S4")
 
 
-def search(test: TestSuffixes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def search(test: TestSuffixes, key: str = "doc_id") -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in slices(batches):
             words = find_words(FOLD[data], offsets, ALNUM)
@@ -81,12 +84,12 @@ def search(test: TestSuffixes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             low = np.searchsorted(array, test.low, side="left")
             hits = np.maximum(np.searchsorted(array, test.high, side="right") - low, 0)
             suffix = np.repeat(np.arange(len(hits)), hits)
-            yield _documents(rows, words.bounds, at[order[ragged(low, hits)]], suffix, test)
+            yield _documents(rows, words.bounds, at[order[ragged(low, hits)]], suffix, test, key)
     return run
 
 
 def _documents(rows: pa.RecordBatch, bounds: np.ndarray, at: np.ndarray, suffix: np.ndarray,
-               test: TestSuffixes) -> pa.RecordBatch:
+               test: TestSuffixes, key: str) -> pa.RecordBatch:
     """Join hits that go on in document and item alike; one row per document."""
     item, start, length = test.item[suffix], test.at[suffix], test.length[suffix]
     text = np.searchsorted(bounds, at, side="right") - 1
@@ -104,9 +107,9 @@ def _documents(rows: pa.RecordBatch, bounds: np.ndarray, at: np.ndarray, suffix:
          pa.array(start[first], pa.int64())], fields=list(MATCH_TYPE))
     places = np.searchsorted(text[first], np.arange(len(bounds)))
     return pa.RecordBatch.from_arrays(
-        [rows.column("doc_id"), pa.array(np.diff(bounds), pa.int64()),
+        [rows.column(key), pa.array(np.diff(bounds), pa.int64()),
          pa.ListArray.from_arrays(pa.array(places, pa.int32()), spans)],
-        names=["doc_id", "n_words", "matches"])
+        names=[key, "n_words", "matches"])
 
 
 def blocks(items: DataFrame, block_words: int) -> Iterator[tuple[list[str], list[str]]]:
@@ -137,15 +140,22 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, block_words:
     matches under a null id. Other columns are not used.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = [texts.mapInArrow(search(TestSuffixes(*block, window)), FOUND) for block in blocks(items, block_words)]
-    if len(found) == 1:
-        return found[0]
-    copies = reduce(DataFrame.unionByName, [
-        part.withColumn("block", F.lit(i)) for i, part in enumerate(found)])
-    per_id = (copies.groupBy("doc_id", "block")
-              .agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_set("matches")).alias("matches")))
-    return (per_id.groupBy("doc_id")
-            .agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")))
+    parts = blocks(items, block_words)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return texts.mapInArrow(search(TestSuffixes(*first, window)), FOUND.format(key="doc_id"))
+    spark = docs.sparkSession
+    # Written, as the keys would not be sure to be the same in another run over the documents.
+    keyed, found = fresh_dir(spark, "leak-documents"), fresh_dir(spark, "leaks")
+    texts.withColumn("row", F.monotonically_increasing_id()).write.parquet(keyed)
+    texts = spark.read.parquet(keyed)
+    for i, block in enumerate(chain([first, second], parts)):
+        (texts.select("row", "text").mapInArrow(search(TestSuffixes(*block, window), "row"), FOUND.format(key="row"))
+         .withColumn("block", F.lit(i)).write.mode("append").parquet(found))
+    in_order = F.array_sort(F.collect_list(F.struct("block", "matches")))
+    joined = (spark.read.parquet(found).groupBy("row")
+              .agg(F.max("n_words").alias("n_words"), F.flatten(in_order["matches"]).alias("matches")))
+    return texts.select("row", "doc_id").join(joined, "row").drop("row")
 
 
 def leak_summary(found: DataFrame) -> DataFrame:

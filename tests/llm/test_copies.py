@@ -179,3 +179,11 @@ def test_benchmark_matches(spark, table, small, data_root):
         assert {r.doc_id: (r.n_words, r.n_hit, list(r["items"])) for r in found} == want
     assert leaks.find_leaks(table([]), made).count() == 0
     assert {r.n_hit for r in leaks.leak_summary(leaks.find_leaks(table(rows), made.limit(0))).collect()} == {0}
+
+
+def test_benchmark_blocks_keep_every_row(spark, table):
+    items = spark.createDataFrame([(str(i), prose(30 + i, 12)) for i in range(4)], "item_id string, text string")
+    both = prose(33, 12) + " x " + prose(30, 12)
+    docs = table([(1, both), (1, both), (1, prose(31, 12)), (None, prose(32, 12)), (None, "none"), (None, None)])
+    whole, parts = (sorted(map(repr, leaks.find_leaks(docs, items, block_words=n).collect())) for n in (2_000_000, 20))
+    assert len(parts) == 6 and parts == whole
