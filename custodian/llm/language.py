@@ -2,7 +2,8 @@
 
 Every word is scored for each learned language by its letter sequences. The
 script of its first letter narrows the candidates: a language that is not
-written in that script is out. The Viterbi algorithm then finds the most likely
+written in that script is out, and a word in a script of no learned language has
+no language. The Viterbi algorithm then finds the most likely
 course of languages through the words, where each change costs
 ``SWITCH_PENALTY``, so single borrowed words do not count as changes. The spans
 it finds label the text: its language is the one with the most letters.
@@ -43,6 +44,10 @@ SCRIPTS = {
     "Hangul": 0xAC00, "Compatibility": 0xF900,
 }
 FIRST_OF_SCRIPT = np.array(list(SCRIPTS.values()))
+NUMBER = {name: i for i, name in enumerate(SCRIPTS, 1)}
+NO_SCRIPT = [0, NUMBER["Symbols"], NUMBER["Compatibility"]]
+"""Runs of signs that any language may use."""
+EXTENDS = {"Latin extended": "Latin", "Greek extended": "Greek", "Jamo": "Hangul"}
 
 _B = np.arange(256)
 IN_WORD = ((_B >= 0x61) & (_B <= 0x7A)) | (_B >= 0x80)
@@ -60,6 +65,23 @@ def scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.searchsorted(FIRST_OF_SCRIPT, point, side="right")
 
 
+def letter_scripts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Script number of each word's first letter, after any quotation marks or other signs."""
+    found = scripts(data, starts)
+    signs = np.flatnonzero(np.isin(found, NO_SCRIPT) | (data[starts] == 0xC2))
+    size = ends[signs] - starts[signs]
+    at, word = ragged(starts[signs], size), np.repeat(signs, size)
+    # Bytes from 0x80 to 0xBF go on with a character; 0xC2 begins the signs from U+0080 to U+00BF.
+    begins = ((data[at] & 0xC0) != 0x80) & (data[at] != 0xC2)
+    at, word = at[begins], word[begins]
+    script = scripts(data, at)
+    letter = ~np.isin(script, NO_SCRIPT)
+    first, place = np.unique(word[letter], return_index=True)
+    found[signs] = 0
+    found[first] = script[letter][place]
+    return found
+
+
 def letter_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word number and bucket of all three- and four-byte sequences, with a blank at each end of a word."""
     size = ends - starts
@@ -99,14 +121,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Model:
-    """Learned languages, scores of letter sequences, and the languages written in each script."""
+    """Learned languages, scores of letter sequences, the languages written in each script, and scripts of none."""
 
     languages: list[str]
     scores: np.ndarray
     written: np.ndarray
+    foreign: np.ndarray
 
-    def word_scores(self, words: Words) -> np.ndarray:
-        """Score of every word for each language, 0 for its best one."""
+    def word_scores(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Score of every word for each language, 0 for its best one, and whether its script is foreign to all."""
         codes, first = distinct(words.hashes)
         starts, ends = words.starts[first], words.ends[first]
         word, bucket = letter_features(words.data, starts, ends)
@@ -114,7 +137,9 @@ class Model:
         candidate = self.written[scripts(words.data, starts)]
         score = np.where(candidate, score, -np.inf)
         score = np.maximum(score - score.max(axis=1, keepdims=True), LEAST_SCORE)
-        return np.where(candidate, score, 2 * LEAST_SCORE).astype(np.float32)[codes]
+        foreign = self.foreign[letter_scripts(words.data, starts, ends)]
+        score = np.where(foreign[:, None], 0, np.where(candidate, score, 2 * LEAST_SCORE))
+        return score.astype(np.float32)[codes], foreign[codes]
 
 
 def learn(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Model:
@@ -126,7 +151,8 @@ def learn(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Mo
     labelled = labelled.filter("text is not null and lang is not null").select("text", "lang")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return Model([], np.zeros((0, FEATURES)), np.zeros((len(SCRIPTS) + 1, 0), bool))
+        return Model([], np.zeros((0, FEATURES)), np.zeros((len(SCRIPTS) + 1, 0), bool),
+                     np.zeros(len(SCRIPTS) + 1, bool))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / n))])
     sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     counts = (sample.mapInArrow(_count, "lang string, feature long, n long")
@@ -138,8 +164,12 @@ def learn(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Mo
               for part in (table[:, :BUCKETS], table[:, BUCKETS:2 * BUCKETS])]
     of_script = table[:, 2 * BUCKETS:].T
     written = of_script > 0.001 * of_script.sum(axis=0)
-    written[~written.any(axis=1)] = True
-    return Model(languages, np.concatenate(scores, axis=1), written)
+    foreign = ~written.any(axis=1)
+    written[foreign] = True
+    foreign[NO_SCRIPT] = False
+    for more, base in EXTENDS.items():
+        foreign[NUMBER[more]] &= foreign[NUMBER[base]]
+    return Model(languages, np.concatenate(scores, axis=1), written, foreign)
 
 
 def courses(scores: np.ndarray, bounds: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -178,17 +208,18 @@ SPAN_TYPE = [("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.i
 def predict(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     width = max(1, len(model.languages))
 
-    def finish(group: list[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def finish(group: list[tuple[pa.Array | np.ndarray, ...]]) -> pa.RecordBatch:
         ids = pa.concat_arrays([g[0] for g in group])
-        counts, letters, sizes, scores = (np.concatenate([g[i] for g in group]) for i in range(1, 5))
+        counts, letters, sizes, scores, foreign = (np.concatenate([g[i] for g in group]) for i in range(1, 6))
         bounds = np.concatenate([[0], np.cumsum(counts)])
-        label = courses(scores, bounds)
         text, n = np.repeat(np.arange(len(counts)), counts), len(model.languages)
-        held = np.bincount(text * width + label, sizes, len(counts) * width).reshape(-1, width)
-        some = letters & (counts > 0)
+        label = np.where(foreign, n, courses(scores, bounds))
+        every = np.bincount(text, sizes, len(counts))
+        held = np.bincount((text * width + label)[~foreign], sizes[~foreign], len(counts) * width).reshape(-1, width)
+        some = letters & held.any(axis=1)
         names = np.array([*model.languages, NO_LANGUAGE], dtype=object)
         language = names[np.where(some, held.argmax(axis=1), n)]
-        score = np.where(some, held.max(axis=1) / np.maximum(held.sum(axis=1), 1), 0.0)
+        score = np.where(some, held.max(axis=1) / np.maximum(every, 1), 0.0)
         first = np.flatnonzero(np.concatenate([[True], (label[1:] != label[:-1]) | (text[1:] != text[:-1])])[:len(label)])
         spans = pa.StructArray.from_arrays(
             [pa.array(names[label[first]], pa.string()), pa.array(first - bounds[text[first]], pa.int64()),
@@ -206,8 +237,10 @@ def predict(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             letters = np.diff(plain) > 0
             for i in np.flatnonzero(~letters & (words.counts > 0)):
                 letters[i] = any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode()))
-            group.append((rows.column("key"), words.counts, letters, words.ends - words.starts,
-                          model.word_scores(words) if len(words.hashes) else np.zeros((0, width), np.float32)))
+            characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            group.append((rows.column("key"), words.counts, letters, characters[words.ends] - characters[words.starts],
+                          *(model.word_scores(words) if len(words.hashes)
+                            else (np.zeros((0, width), np.float32), np.zeros(0, bool)))))
             held += len(words.hashes)
             if held >= GROUP_WORDS:
                 yield finish(group)
@@ -221,9 +254,11 @@ def identify(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     """Language of every whole text, beside the columns in ``keep``.
 
     ``lang_pred`` is the language with the most letters, ``score`` its share of
-    them (0 to 1), ``spans`` the stretches of words of one language. A text
-    that is null or has no letter is ``und`` with score 0, and so is every text
-    if nothing was learned. Repeated rows give repeated results.
+    them (0 to 1), ``spans`` the stretches of words of one language. Words in a
+    script that no learned language uses are ``und`` in ``spans``, and their
+    letters count against the score. A text that is null or has no other letters
+    is ``und`` with score 0, and so is every text if nothing was learned.
+    Repeated rows give repeated results.
     """
     return _predicted(docs, model, keep).select("key.*", "lang_pred", "score", "spans")
 

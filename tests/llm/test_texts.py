@@ -120,6 +120,18 @@ def test_languages(spark, small, table):
     assert language.keep_identified(docs, model, 0.5).columns == docs.columns
 
 
+def test_scripts_of_no_learned_language(small, table):
+    texts, docs = small
+    model = language.learn(docs)
+    latin = next(t for t in texts.values() if len(t or "") > 600)[:300]
+    russian, chinese = "«Это простой текст» на другом языке. " * 9, "「这是一个简单的句子」，没有空格。" * 18
+    rows = table([russian, chinese, latin + " " + russian[:300], latin + " " + russian * 3, "“" + latin + "” 😀 — ₂"])
+    found = {r.doc_id: r for r in language.identify(rows, model, ["doc_id"]).collect()}
+    assert [(found[i].lang_pred, found[i].score) for i in (0, 1)] == [("und", 0.0)] * 2
+    assert 0.4 < found[2].score < 0.6 and found[2].spans[-1].lang == "und" and found[4].score > 0.9
+    assert {r.doc_id for r in language.keep_identified(rows, model, 0.3).collect()} == {2, 4}
+
+
 def test_the_best_course_of_languages():
     draw = np.random.default_rng(5)
     scores, bounds = draw.normal(0, 4, (12, 3)).astype(np.float32), np.array([0, 5, 5, 12])
