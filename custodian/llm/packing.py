@@ -4,9 +4,9 @@ A text longer than a sequence is cut into full sequences and a rest. The rests'
 lengths, in classes of ``size / CLASSES`` tokens, are the demand of a
 cutting-stock problem: which patterns (sets of lengths that fill a sequence) use
 up all rests with the fewest sequences. Its linear program is solved over few
-patterns; a knapsack by dynamic programming finds the pattern that would improve
-it most, until none would. Patterns that fill a sequence are used as often as
-their rounded-down share, further knapsacks plan what that leaves, and each
+patterns, first over those that greedy knapsacks fill; a knapsack by dynamic
+programming finds the pattern that would improve it most, until none would. Patterns that fill a sequence are used as often as
+their rounded share, further knapsacks plan what that leaves, and each
 pattern takes the documents of its classes by rank.
 
 What no whole pattern takes is laid end to end and cut at the sequences' edges,
@@ -100,10 +100,15 @@ def patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
     # The first basis: each class by itself. Its columns are the basis' inverse, too.
     columns = np.diag((CLASSES // kinds).astype(float))
     inverse, amount = np.diag(1 / np.diag(columns)), demand[kinds] / np.diag(columns)
+    # Patterns of a good plan bring the program near its end, so that few are left to generate.
+    known = np.array([pattern for pattern, _ in _leftover_patterns(demand)] or [np.zeros(CLASSES + 1)], float)
     for _ in range(ROUNDS):
         price = np.full(CLASSES + 1, -1.0)
         price[0], price[kinds] = 0, inverse.sum(axis=0)
-        worth, pattern = best_pattern(price)
+        values = known @ price
+        worth, pattern = values.max(), known[values.argmax()]
+        if worth <= 1 + 1e-6:
+            worth, pattern = best_pattern(price)
         entering = pattern[kinds]
         if worth <= 1 + 1e-6:
             break
@@ -118,18 +123,21 @@ def patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
         inverse[out] = row
         columns[:, out] = entering
     left, used = demand.astype(np.int64).copy(), []
-    for i in np.argsort(-amount, kind="stable"):
-        pattern = np.zeros(CLASSES + 1, np.int64)
-        pattern[kinds] = columns[:, i].round()
-        if pattern @ np.arange(CLASSES + 1) != CLASSES:
-            continue
-        held = pattern > 0
-        times = min(int(amount[i] + 1e-6), int((left[held] // pattern[held]).min()))
-        if times > 0:
-            left -= times * pattern
-            used.append((pattern, times))
-    # A program stopped early can be worse than no program.
-    return max(used + _leftover_patterns(left), _leftover_patterns(demand), key=lambda found: sum(n for _, n in found))
+    full = columns.round().T.astype(np.int64)
+    full, amount = (x[full @ kinds == CLASSES] for x in (full, amount))
+    whole = (amount + 1e-6).astype(np.int64)
+    # Whole shares first, then once more where the pieces suffice, largest remainders first.
+    for shares, order in ((whole, np.argsort(-amount, kind="stable")),
+                          (np.ones_like(whole), np.argsort(whole - amount, kind="stable"))):
+        for i in order:
+            pattern = np.zeros(CLASSES + 1, np.int64)
+            pattern[kinds] = full[i]
+            held = pattern > 0
+            times = min(int(shares[i]), int((left[held] // pattern[held]).min()))
+            if times > 0:
+                left -= times * pattern
+                used.append((pattern, times))
+    return used + _leftover_patterns(left)
 
 
 def _leftover_patterns(left: np.ndarray) -> list[tuple[np.ndarray, int]]:

@@ -79,6 +79,17 @@ def test_patterns_use_nearly_all_lengths():
     assert all(p @ np.arange(257) == 256 for p, _ in used)
 
 
+def test_patterns_come_from_a_solved_program(monkeypatch):
+    calls, solve = [], packing.best_pattern
+    monkeypatch.setattr(packing, "best_pattern", lambda *a: calls.append(a) or solve(*a))
+    # Many short and full pieces, as in a corpus of long texts.
+    demand = np.bincount((257 * np.random.default_rng(8).random(60_000) ** 2).astype(int), minlength=257)
+    demand[0], demand[256] = 0, 30_000
+    planned = sum(n for _, n in packing.patterns(demand))
+    assert len(calls) < packing.ROUNDS
+    assert planned >= 0.995 * (demand @ np.arange(257) // 256)
+
+
 def test_edit_sensitivity(table, small):
     for docs, texts in ((table(ODD), dict(enumerate(ODD))), small[::-1]):
         found, ids = {r.doc_id: r for r in sketches.edit_sensitivity(docs, 4).collect()}, sorted(texts)
