@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodian.llm import (language, leaks, licenses, lines, packing, repeats, secretscan, simhash, sketches,
-                           tokencodes)
+from custodian.llm import (language, leaks, licenses, lines, manifest, packing, repeats, secretscan, simhash, sketches,
+                           tokencodes, whitening)
 from custodian.llm.encoder import tokenizer_spec
 from custodian.session import fresh_dir
 
@@ -100,3 +100,25 @@ def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
         F.array_min(F.col("base.first_word")).alias("first_word"), F.array_max(F.col("base.first_word")).alias("last_word"),
         labels(F.col("base")).alias("base_labels"), labels(F.col("spans")).alias("labels"), "score")
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Proof of every document in the dataset's manifest, and whether it convicts the altered ones.
+
+    To show that proofs find changes, a seventh of the documents claim one
+    character more than they have (by the checksum of their id).
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.lit(False))
+    claimed = [F.when(altered, F.col(c) + 1).otherwise(F.col(c)) if c == "n_chars" else F.col(c) for c in fields]
+    docs = documents(spark, sf_dir).select("doc_id", "lang", manifest.digest([F.col(c) for c in fields]).alias("leaf"),
+                                           F.when(altered, manifest.digest(claimed)).alias("claimed"))
+    found = manifest.prove(docs, "leaf", "lang", "doc_id", ["claimed"]).withColumn(
+        "folded_root", manifest.fold(F.coalesce("claimed", "leaf"), F.col("path")))
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings on the 16 directions of most variance, each scaled to variance one."""
+    return whitening.whiten(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), "embedding", "vec_id")
