@@ -11,16 +11,23 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 
 from custodian.llm.text import BYTE_BASE, BYTE_VALUES, FOLD, SPACES, distinct, ragged, slice_hashes
 
-MOST_PIECES = 750_000
-"""The memory of met pieces is emptied when it holds this many; results do not depend on it."""
+MOST_PIECES = 1_200_000
+"""Once more pieces than these are remembered, the half not met lately is forgotten; results do not depend on it."""
 PIECES_AT_ONCE = 10_000
 """Pieces per call of the tokenizer, whose answers take far more memory than the ids in them."""
+LONG_PIECE = 256
+"""Longer pieces (in bytes) are told apart by a cryptographic hash."""
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+"""Pieces that the tokenizer neither splits nor composes, so that its merges can be applied directly."""
 
 _B = np.arange(256)
 LETTER = ((_B >= 0x41) & (_B <= 0x5A)) | ((_B >= 0x61) & (_B <= 0x7A))
@@ -43,7 +50,13 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
         self.drops_space = "Lowercase" in json.dumps(json.loads(spec)["normalizer"])
-        self.forget()
+        self.letters = str.maketrans({c: self.prepared(c) for c in map(chr, range(0x250)) if LATIN_WORD.fullmatch(c) or c == " "})
+        self.clock = 0
+        self.keys = np.zeros(0, np.uint64)
+        self.met = np.zeros(0, np.int64)
+        self.slots = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
 
     @staticmethod
     @lru_cache(maxsize=2)
@@ -51,11 +64,20 @@ class Encoder:
         """This process's encoder for a tokenizer, so that tasks share the pieces it has met."""
         return Encoder(spec)
 
+    def prepared(self, text: str) -> str:
+        """A text as the merges take it."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
     def forget(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        self.slots = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        """Drop the pieces not met lately."""
+        keep = self.met > np.median(self.met)
+        self.keys, self.met, slots = self.keys[keep], self.met[keep], self.slots[keep]
+        lengths = self.ends[slots + 1] - self.ends[slots]
+        self.ids = self.ids[ragged(self.ends[slots], lengths)]
+        self.ends = np.concatenate([[0], np.cumsum(lengths)])
+        self.slots = np.arange(len(slots))
 
     def pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Byte bounds of the pieces, in order."""
@@ -81,6 +103,12 @@ class Encoder:
             starts, ends = starts[held], ends[held]
         return starts, ends
 
+    def ids_of(self, texts: list[str]) -> list[list[int]]:
+        merge = self.tokenizer.model.tokenize
+        found = [[t.id for t in merge(x.translate(self.letters))] if LATIN_WORD.fullmatch(x) else None for x in texts]
+        others = iter(self.tokenizer.encode_batch_fast([x for x, ids in zip(texts, found) if ids is None], add_special_tokens=False))
+        return [next(others).ids if ids is None else ids for ids in found]
+
     def learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> None:
         """Encode new pieces, some at a time, and remember them in the order of their keys."""
         raw = data.tobytes()
@@ -88,13 +116,14 @@ class Encoder:
         for at in range(0, len(keys), PIECES_AT_ONCE):
             part = slice(at, at + PIECES_AT_ONCE)
             texts = [raw[s:e].decode() for s, e in zip(starts[part].tolist(), ends[part].tolist())]
-            found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            found = self.ids_of(texts)
             lengths += map(len, found)
-            ids.append(np.array([i for x in found for i in x], np.uint32))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
         order = np.argsort(keys)
         places = np.searchsorted(self.keys, keys[order])
         self.slots = np.insert(self.slots, places, len(self.ends) - 1 + order)
         self.keys = np.insert(self.keys, places, keys[order])
+        self.met = np.insert(self.met, places, self.clock)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
         self.ids = np.concatenate(ids)
 
@@ -106,6 +135,8 @@ class Encoder:
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         hashes = slice_hashes(BYTE_VALUES[data], starts, ends, BYTE_BASE)
+        for i in np.flatnonzero(ends - starts > LONG_PIECE).tolist():
+            hashes[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest())
         codes, first = distinct(hashes)
         keys = hashes[first]
         if len(self.keys) > MOST_PIECES:
@@ -116,7 +147,10 @@ class Encoder:
         new = np.flatnonzero(~met)
         if len(new):
             self.learn(data, starts[first[new]], ends[first[new]], keys[new])
-        slots = self.slots[np.searchsorted(self.keys, keys)][codes]
+        places = np.searchsorted(self.keys, keys)
+        self.clock += 1
+        self.met[places] = self.clock
+        slots = self.slots[places][codes]
         lengths = self.ends[slots + 1] - self.ends[slots]
         bounds = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, offsets)]
         return self.ids[ragged(self.ends[slots], lengths)], bounds

@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodian.llm import (language, leaks, licenses, lines, manifest, packing, repeats, secretscan, simhash, sketches,
-                           tokencodes, whitening)
+from custodian.llm import (language, leaks, licenses, lines, manifest, packing, repeats, scoring, secretscan, simhash,
+                           sketches, tokencodes, whitening)
 from custodian.llm.encoder import tokenizer_spec
 from custodian.session import fresh_dir
 
@@ -27,9 +27,9 @@ def tokenizer(name: str, folder: str | None = None) -> str:
     return tokenizer_spec(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def held_out() -> Column:
-    """A fifth of all documents, by the checksum of their id, from which nothing is learned."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def held_out(share: int = 5) -> Column:
+    """One in ``share`` documents, by the checksum of their id, from which nothing is learned."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % share == 0, F.lit(False))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,3 +122,8 @@ def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All embeddings on the 16 directions of most variance, each scaled to variance one."""
     return whitening.whiten(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), "embedding", "vec_id")
+
+
+def text_scores(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log probability of every document, under a word model and an attention model of nine tenths of them."""
+    return scoring.score(documents(spark, sf_dir), held_out(10), tokenizer("word_bpe_49k.json", tokenizer_dir))

@@ -12,14 +12,14 @@ sides of it certify its number.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from math import isqrt
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custodian.llm.sums import Batches, batch_sum, tree_sum
 from custodian.session import fresh_dir
 
 STEPS_PER_UNIT = 64
@@ -115,39 +115,13 @@ def leading_pairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray
 
 # Sums over all rows
 
-Batches = Iterator[pa.RecordBatch]
-
-
 def _matrix(column: pa.ListArray, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
 
 
 def _total(rows: DataFrame, size: int, part: Callable[[np.ndarray], np.ndarray], kind: type) -> np.ndarray:
-    """Sum of ``part`` over all batches of vectors, in a tree of tasks."""
-    def row(total: np.ndarray | None) -> Batches:
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
-
-    def first(batches: Batches) -> Batches:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                new = part(_matrix(batch.column(0), size))
-                total = new if total is None else total + new
-        yield from row(total)
-
-    def more(batches: Batches) -> Batches:
-        total = None
-        for batch in batches:
-            for x in batch.column(0):
-                new = np.frombuffer(x.as_buffer(), kind)
-                total = new if total is None else total + new
-        yield from row(total)
-
-    sums = rows.mapInArrow(first, "total binary")
-    branches = isqrt(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
-    found = sums.repartition(branches).mapInArrow(more, "total binary").coalesce(1).mapInArrow(more, "total binary").first()
-    return np.frombuffer(found.total, kind)
+    """Sum of ``part`` over all batches of vectors."""
+    return tree_sum(rows, batch_sum(lambda batch: part(_matrix(batch.column(0), size)).ravel()), kind)
 
 
 def whiten(rows: DataFrame, vector: str, key: str, components: int = 16) -> DataFrame:

@@ -21,14 +21,17 @@ ODD = [None, "", " ", "a  b\n\nThe 'tis x's it's don't.\n next\r\n\tz", "é ́
 
 
 @pytest.mark.parametrize("name", FILES)
-def test_encoder_equals_whole_texts(tokenizer_spec, name):
+def test_encoder_equals_whole_texts(tokenizer_spec, name, monkeypatch):
     pick = random.Random(1)
     texts = [t or "" for t in ODD] + ["".join(pick.choice("ab'sT. ,\n\t1é́ (-") for _ in range(pick.randint(0, 12)))
                                       for _ in range(3000)]
+    texts += [f"{a}{chr(c)}b {chr(c)}" for c in range(0x20, 0x260) for a in ("", "x")] + ["long" * 100 + "er", "long" * 101]
     encoder = Encoder(tokenizer_spec(name))
-    ids, bounds = encoder.encode(*buffers(pa.array(texts)))
-    for i, text in enumerate(texts):
-        assert ids[bounds[i]:bounds[i + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr("custodian.llm.encoder.MOST_PIECES", 500)  # so that pieces are forgotten and met again
+    for part in (texts[:2000], texts[1000:], texts[:1500]):
+        ids, bounds = encoder.encode(*buffers(pa.array(part)))
+        for i, text in enumerate(part):
+            assert ids[bounds[i]:bounds[i + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def encoded(spec, texts):
