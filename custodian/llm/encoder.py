@@ -26,8 +26,10 @@ PIECES_AT_ONCE = 10_000
 """Pieces per call of the tokenizer, whose answers take far more memory than the ids in them."""
 LONG_PIECE = 256
 """Longer pieces (in bytes) are told apart by a cryptographic hash."""
-LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-"""Pieces that the tokenizer neither splits nor composes, so that its merges can be applied directly."""
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+"""Pieces that the tokenizer neither splits nor composes, so that its merges can be applied directly.
+
+İ is missing, whose lower case has two characters."""
 
 _B = np.arange(256)
 LETTER = ((_B >= 0x41) & (_B <= 0x5A)) | ((_B >= 0x61) & (_B <= 0x7A))
