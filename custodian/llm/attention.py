@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CLASSES = 2048
+CLASSES = 1024
 """The model knows this many ids less one by themselves, the most frequent ones."""
 WIDTH = 16
 TOPICS = 8
