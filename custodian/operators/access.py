@@ -102,3 +102,23 @@ def outside_readers(audit: DataFrame, tables: DataFrame, schema_tags: DataFrame,
             .groupBy("business_owner", "read_date")
             .agg(F.sum("reads").alias("outside_reads"), F.sum("denied").alias("denied_reads"),
                  F.count_distinct("name").alias("outside_users")))
+
+
+USE_PRIVILEGES = ("USE SCHEMA", "ALL PRIVILEGES")
+
+
+def effective_access(grants: DataFrame, members: DataFrame) -> DataFrame:
+    """Everyone who can read each schema, through how many grantees, and whether by a grant of their own.
+
+    Reading takes a read grant and one to use the schema, each held directly or
+    through groups. People are names that contain ``@``.
+    """
+    people = covered_names(grants, members).filter(F.col("name").contains("@"))
+    holders = lambda privileges: (grants.filter(F.col("privilege_type").isin(*privileges))
+                                  .select(*SCHEMA, F.lower("grantee").alias("holder")).distinct())
+    users = holders(USE_PRIVILEGES).join(people, "holder").select(*SCHEMA, "name").distinct()
+    return (holders(READ_PRIVILEGES).join(people, "holder")
+            .groupBy(*SCHEMA, "name")
+            .agg(F.count(F.lit(1)).alias("read_grantees"), F.bool_or(F.col("holder") == F.col("name")).alias("is_direct"))
+            .join(users, [*SCHEMA, "name"], "left_semi")
+            .select(*SCHEMA, F.col("name").alias("person"), "read_grantees", "is_direct"))

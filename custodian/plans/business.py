@@ -10,9 +10,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from custodian.operators import generators as gen
 from custodian.operators import marts
+from custodian.operators.orders import checked_orders
 from custodian.session import fresh_dir, use_utc
 from custodian.sources.store import TableStore
 from custodian.sources.tables import read_table
@@ -116,3 +118,16 @@ def gen_budgets_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def gen_employees_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Demo employees, as many as the supplier table has rows."""
     return gen.gen_employees(spark, rows(spark, base_dir, "supplier"))
+
+
+def trusted_orders_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write raw orders without problems as ``orders.trusted`` and the others as ``orders.quarantine``; return both.
+
+    Both tables are replaced together, so a rerun leaves no earlier row behind.
+    """
+    store = TableStore(spark, target or fresh_dir(spark, "trusted-orders"))
+    checked = checked_orders(read_table(spark, base_dir, "order_book"), read_table(spark, base_dir, "customer_accounts"))
+    store.replace_all({"orders.trusted": checked.filter("problems IS NULL").drop("problems"),
+                       "orders.quarantine": checked.filter("problems IS NOT NULL")})
+    return (store.read("orders.trusted").withColumn("problems", F.lit(None).cast("string"))
+            .unionByName(store.read("orders.quarantine")))

@@ -10,13 +10,15 @@ new folder under the shared folder.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from custodian.functions.columns import literal_rows
 from custodian.operators import ingest
 from custodian.session import fresh_dir, use_utc
 from custodian.sources.tables import read_table
-from custodian.streaming import logs
+from custodian.streaming import alerts, logs
 
 
 def audit_ingest_job(spark: SparkSession, base_dir: str,
@@ -105,3 +107,14 @@ def access_sessions_stream_job(spark: SparkSession, base_dir: str,
     logs.maintain_activity(spark, stream, f"{root}/events", f"{root}/result", f"{root}/checkpoint")
     shape = logs.activity(logs.user_events(read_table(spark, base_dir, "audit_log")))
     return logs.access_sessions(_result(spark, f"{root}/result", shape, shape.columns))
+
+
+def denial_alerts_stream_job(spark: SparkSession, base_dir: str, target: str | None = None, count: int = 3,
+                             span: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Alerts on users denied ``count`` times or more within ``span``, kept from the audit log as a stream."""
+    use_utc(spark)
+    root = target or fresh_dir(spark, "denial-alerts")
+    stream = logs.stream_table(spark, base_dir, "audit_log")
+    alerts.maintain_denial_alerts(spark, stream, f"{root}/denials", f"{root}/result", f"{root}/checkpoint", count, span)
+    shape = alerts.denial_alerts(alerts.denials(read_table(spark, base_dir, "audit_log")))
+    return _result(spark, f"{root}/result", shape, ["event_id", "user_email", "event_time", "denials", "first_denial"])
