@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from custodian.functions.columns import literal_rows
 from custodian.operators import ingest
 from custodian.session import fresh_dir, use_utc
+from custodian.sources.store import TableStore
 from custodian.sources.tables import read_table
 from custodian.streaming import alerts, logs
 
@@ -63,6 +64,11 @@ def _result(spark: SparkSession, path: str, shape: DataFrame, columns) -> DataFr
     return current.select(*columns)
 
 
+def _table(spark: SparkSession, tables: TableStore, name: str, shape: DataFrame) -> DataFrame:
+    """The published table, or no rows of ``shape`` when no micro-batch had data."""
+    return tables.read(name) if tables.holds(name) else literal_rows(spark, [], shape.schema)
+
+
 def access_over_time_stream_job(spark: SparkSession, base_dir: str,
                                 target: str | None = None) -> DataFrame:
     """Daily distinct catalog audit events per action, kept from the audit log as a stream."""
@@ -92,10 +98,10 @@ def lineage_edge_stream_job(spark: SparkSession, base_dir: str,
     use_utc(spark)
     root = target or fresh_dir(spark, "edge-stream")
     stream = logs.stream_table(spark, base_dir, "lineage_log")
-    logs.maintain_edge_sightings(spark, stream, f"{root}/records", f"{root}/result",
-                                 f"{root}/checkpoint")
-    shape = logs.edge_sightings(logs.edge_records(read_table(spark, base_dir, "lineage_log")))
-    return logs.edge_graph(_result(spark, f"{root}/result", shape, shape.columns))
+    tables = TableStore(spark, root)
+    logs.maintain_edge_sightings(spark, stream, f"{root}/records", f"{root}/daily", f"{root}/checkpoint", tables=tables)
+    shape = logs.edge_graph(logs.edge_sightings(logs.edge_records(read_table(spark, base_dir, "lineage_log"))))
+    return _table(spark, tables, "edges", shape)
 
 
 def access_sessions_stream_job(spark: SparkSession, base_dir: str,
@@ -104,9 +110,10 @@ def access_sessions_stream_job(spark: SparkSession, base_dir: str,
     use_utc(spark)
     root = target or fresh_dir(spark, "session-stream")
     stream = logs.stream_table(spark, base_dir, "audit_log")
-    logs.maintain_activity(spark, stream, f"{root}/events", f"{root}/result", f"{root}/checkpoint")
-    shape = logs.activity(logs.user_events(read_table(spark, base_dir, "audit_log")))
-    return logs.access_sessions(_result(spark, f"{root}/result", shape, shape.columns))
+    tables = TableStore(spark, root)
+    logs.maintain_activity(spark, stream, f"{root}/events", f"{root}/slots", f"{root}/checkpoint", tables=tables)
+    shape = logs.access_sessions(logs.activity(logs.user_events(read_table(spark, base_dir, "audit_log"))))
+    return _table(spark, tables, "sessions", shape)
 
 
 def denial_alerts_stream_job(spark: SparkSession, base_dir: str, target: str | None = None, count: int = 3,

@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from custodian.functions.columns import date_literal, literal_rows, midnight_utc, window_start
+from custodian.operators import governance as gov
 from custodian.plans.dashboard import (
     BUNDLED_SETTINGS,
     DATASET_NAMES,
@@ -26,7 +29,6 @@ from custodian.plans.dashboard import (
     ReportSettings,
     widgets,
 )
-from custodian.functions.columns import literal_rows
 from custodian.session import fresh_dir, use_utc
 from custodian.sources.store import TableStore
 from custodian.sources.tables import GOVERNANCE_INPUTS, require_columns
@@ -85,6 +87,19 @@ def catalog_suffix(catalog: str) -> str:
     return plain if plain == catalog else f"{plain}_{hashlib.sha256(catalog.encode()).hexdigest()[:8]}"
 
 
+def by_catalog(log: DataFrame, touches: Callable[[str], Column], catalogs: Sequence[str]) -> dict[str, DataFrame]:
+    """The rows of a log that touch each catalog, from one scan of it.
+
+    They are written once to the shared folder, in a part of their own for each
+    catalog; a row that touches several is in each of their parts.
+    """
+    path = fresh_dir(log.sparkSession, "platform-logs")
+    touched = F.array_compact(F.array(*[F.when(touches(c), F.lit(i)) for i, c in enumerate(catalogs)]).cast("array<int>"))
+    log.select("*", F.explode(touched).alias("catalog_part")).write.partitionBy("catalog_part").parquet(path)
+    parts = log.sparkSession.read.schema(T.StructType([*log.schema, T.StructField("catalog_part", T.IntegerType())])).parquet(path)
+    return {c: parts.filter(F.col("catalog_part") == i).drop("catalog_part") for i, c in enumerate(catalogs)}
+
+
 def platform_refresh(spark: SparkSession, inputs: GovernanceInputs, settings: ReportSettings,
                      catalogs: Sequence[str], store: TableStore) -> DataFrame:
     """Write the datasets of the whole platform once and those of each catalog; one row per table.
@@ -96,8 +111,15 @@ def platform_refresh(spark: SparkSession, inputs: GovernanceInputs, settings: Re
     shared = Datasets(inputs, settings)
     tables = {(None, name): getattr(shared, name) for name in
               ("owned_schemas", "schema_permissions", "table_freshness", "audit_trail_full", "consumption")}
+    start, literal = window_start(settings.as_of, settings.days), settings.literal_catalog
+    source, written = F.col("source_table_full_name"), F.col("target_table_full_name")
+    recent = inputs.lineage_log.filter(F.col("event_date") >= date_literal(start)).select(*gov.LINEAGE_COLUMNS, "event_date")
+    lineage = by_catalog(recent, lambda c: gov.catalog_match(source, c, literal) | gov.catalog_match(written, c, literal), catalogs)
+    finished = inputs.query_log.filter((F.col("execution_status") == "FINISHED") & (F.col("start_time") >= midnight_utc(start)))
+    queries = by_catalog(finished, lambda c: gov.mentions(F.col("statement_text"), c, literal), catalogs)
     for catalog in catalogs:
-        own = Datasets(inputs, replace(settings, catalog=catalog, lineage_cap=None))
+        own = Datasets(replace(inputs, lineage_log=lineage[catalog], query_log=queries[catalog]),
+                       replace(settings, catalog=catalog, lineage_cap=None))
         tables |= {(catalog, "table_lineage_full"): own.table_lineage, (catalog, "query_activity"): own.query_activity}
     names = {key: key[1] if key[0] is None else f"{key[1]}_{catalog_suffix(key[0])}" for key in tables}
     store.replace_all({names[key]: table for key, table in tables.items()})

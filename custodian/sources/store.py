@@ -3,7 +3,8 @@
 Tables are addressed as ``schema.table`` (or a bare name) and live at
 ``<root>/<schema>/<table>``. Writing a name replaces its earlier contents, the
 way ``CREATE OR REPLACE TABLE ... AS`` does: each write goes to a new version
-folder, and readers take the newest complete one. So a failed write leaves the
+folder, and readers take the newest complete one, which carries the marker that
+Spark leaves when all files are in place. So a failed or unfinished write leaves the
 table as it was, nothing in the folder is ever deleted, and old versions stay
 until their owner removes them. A root of the form
 ``catalog:<namespace>`` keeps them as catalog tables ``<namespace>.<name>``
@@ -17,7 +18,6 @@ jobs.
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 from collections.abc import Mapping
@@ -51,7 +51,8 @@ class TableStore:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {listed.rpartition('.')[0]}")
             writer.mode("overwrite").saveAsTable(listed)
         else:
-            writer.parquet(f"{self.path(name)}/version={time.time_ns():020d}-{uuid.uuid4().hex}")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
+                f"{self.path(name)}/version={time.time_ns():020d}-{uuid.uuid4().hex}")
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several independent tables at once."""
@@ -59,12 +60,26 @@ class TableStore:
             for done in [pool.submit(self.replace, df, name) for name, df in tables.items()]:
                 done.result()
 
+    def versions(self, name: str) -> list[str]:
+        """Folders of the complete versions of a table kept in files, oldest first."""
+        context = self.spark.sparkContext
+        done = context._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/version=*/_SUCCESS")
+        found = done.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(done) or []
+        return sorted(status.getPath().getParent().toString() for status in found)
+
+    def holds(self, name: str) -> bool:
+        """Whether the table was ever written."""
+        listed = self.catalog_name(name)
+        return self.spark.catalog.tableExists(listed) if listed else bool(self.versions(name))
+
     def read(self, name: str) -> DataFrame:
         listed = self.catalog_name(name)
         if listed:
             return self.spark.table(listed)
-        versions = [re.search(r"/version=[^/]+", file)[0] for file in self.spark.read.parquet(self.path(name)).inputFiles()]
-        return self.spark.read.parquet(self.path(name) + max(versions))
+        complete = self.versions(name)
+        if not complete:
+            raise LookupError(f"table {name} was not written in {self.root}")
+        return self.spark.read.parquet(complete[-1])
 
     def within(self, name: str) -> TableStore:
         """A store of its own below this one."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import row_bag
 from custodian.operators import ingest
 from custodian.plans import logs as plans_logs
+from custodian.sources.store import TableStore
 from custodian.sources.tables import read_table
 from custodian.streaming import logs
 
@@ -150,6 +151,31 @@ def test_edge_stream_matches_batch_graph(spark, data_root, scratch_dir):
     assert row_bag(got.select(*cols).collect()) == row_bag(expected.collect())
 
 
+def test_streams_store_their_sessions_and_edges(spark, data_root, scratch_dir):
+    """After every start, the stored table is the job's whole result over what has arrived."""
+    for job, log, name in (("access_sessions_stream", "audit_log", "sessions"), ("lineage_edge_stream", "lineage_log", "edges")):
+        run = getattr(plans_logs, f"{job}_job")
+        source, target = f"{scratch_dir}/{name}-source", f"{scratch_dir}/{name}-target"
+        parts = split_table(spark, data_root, log, f"{scratch_dir}/{name}-parts", 2)
+        for held in (1, 2):
+            stage(parts, f"{source}/{log}.parquet", held)
+            run(spark, source, target=target)
+            stored = TableStore(spark, target).read(name)
+            assert row_bag(stored.collect()) == row_bag(run(spark, source).collect())
+
+
+def test_unfinished_versions_are_not_read(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    assert not store.holds("a.b")
+    with pytest.raises(LookupError):
+        store.read("a.b")
+    store.replace(spark.range(3), "a.b")
+    store.replace(spark.range(9), "a.b")
+    newest = store.versions("a.b")[-1].removeprefix("file:")
+    os.remove(f"{newest}/_SUCCESS")  # as if the write was still going on
+    assert store.read("a.b").count() == 3
+
+
 def test_redelivery_storm_of_one_key_counts_once(spark, scratch_dir):
     """Many copies of one event in one batch collapse before the shuffle and count once."""
     from datetime import datetime, timezone

@@ -6,6 +6,7 @@ import os
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from custodian.plans import dashboard, refresh
 from custodian.plans.dashboard import BUNDLED_SETTINGS, Datasets, GovernanceInputs, widgets
@@ -197,3 +198,11 @@ def test_check_reports_a_missing_table_as_absent_columns(spark, data_root, scrat
     present = {r.table_name for r in rows if r.present}
     assert present == {"audit_log", "usage_log"}
     assert all(r.data_type is None for r in rows if not r.present)
+
+
+def test_platform_refresh_reads_each_log_once(spark, data_root):
+    """A row that several catalogs match is in the part of each; the log itself is scanned in one job."""
+    log = spark.createDataFrame([("a.s.t", "b.s.t"), ("a.s.t", None), (None, None), ("c.s.t", "c.s.u")], "src string, dst string")
+    parts = refresh.by_catalog(log, lambda c: F.col("src").startswith(c) | F.col("dst").startswith(c), ["a", "b", "z"])
+    assert {c: part.count() for c, part in parts.items()} == {"a": 2, "b": 1, "z": 0}
+    assert all(part.schema == log.schema and "ExistingRDD" not in plan_of(part) for part in parts.values())
