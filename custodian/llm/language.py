@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodian.llm.text import BYTE_BASE, Words, distinct, find_words, mix, ragged, slices
+from custodian.llm.text import BYTE_BASE, Words, distinct, find_words, mix, quoted, ragged, slices
 
 ROWS_PER_LANGUAGE = 5_000
 """About how many labelled texts of each language the scores are learned from."""
@@ -181,7 +181,7 @@ def courses(scores: np.ndarray, bounds: np.ndarray, penalty: float = SWITCH_PENA
     active = np.searchsorted(-counts, -np.arange(longest), side="left")
     total = np.zeros((len(counts), scores.shape[1]), np.float32)
     stays = np.ones(scores.shape, bool)
-    origin = np.zeros(len(scores), np.uint8)
+    origin = np.zeros(len(scores), np.int32)
     for t, k in enumerate(active.tolist()):
         at = starts[:k] + t
         now = total[:k]
@@ -191,8 +191,8 @@ def courses(scores: np.ndarray, bounds: np.ndarray, penalty: float = SWITCH_PENA
             stays[at], origin[at] = now >= jump, best
             np.maximum(now, jump, out=now)
         now += scores[at]
-    label = np.zeros(len(scores), np.uint8)
-    state = total.argmax(axis=1).astype(np.uint8)
+    label = np.zeros(len(scores), np.int32)
+    state = total.argmax(axis=1).astype(np.int32)
     for t in range(longest - 1, -1, -1):
         k = active[t]
         at, now = starts[:k] + t, state[:k]
@@ -216,10 +216,9 @@ def predict(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         label = np.where(foreign, n, courses(scores, bounds))
         every = np.bincount(text, sizes, len(counts))
         held = np.bincount((text * width + label)[~foreign], sizes[~foreign], len(counts) * width).reshape(-1, width)
-        some = letters & held.any(axis=1)
         names = np.array([*model.languages, NO_LANGUAGE], dtype=object)
-        language = names[np.where(some, held.argmax(axis=1), n)]
-        score = np.where(some, held.max(axis=1) / np.maximum(every, 1), 0.0)
+        language = names[np.where(letters, held.argmax(axis=1) if n else n, n)]
+        score = np.where(letters, held.max(axis=1) / np.maximum(every, 1), 0.0)
         first = np.flatnonzero(np.concatenate([[True], (label[1:] != label[:-1]) | (text[1:] != text[:-1])])[:len(label)])
         spans = pa.StructArray.from_arrays(
             [pa.array(names[label[first]], pa.string()), pa.array(first - bounds[text[first]], pa.int64()),
@@ -256,15 +255,16 @@ def identify(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     ``lang_pred`` is the language with the most letters, ``score`` its share of
     them (0 to 1), ``spans`` the stretches of words of one language. Words in a
     script that no learned language uses are ``und`` in ``spans``, and their
-    letters count against the score. A text that is null or has no other letters
-    is ``und`` with score 0, and so is every text if nothing was learned.
+    letters count against the score; a text with no other letters has score 0. A
+    text that is null or has no letters is ``und`` with score 0, and so is every
+    text if nothing was learned. Texts of any length are labelled as a whole.
     Repeated rows give repeated results.
     """
     return _predicted(docs, model, keep).select("key.*", "lang_pred", "score", "spans")
 
 
 def _predicted(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
-    rows = docs.select(F.struct(*[docs[c] for c in keep]).alias("key"), "text")
+    rows = docs.select(F.struct(*[F.col(quoted(c)) for c in keep]).alias("key"), "text")
     kind = T.StructType([rows.schema["key"], *T.StructType.fromDDL(PREDICTED)])
     return rows.mapInArrow(predict(model), kind)
 

@@ -20,11 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custodian.llm.text import quoted
 from custodian.session import fresh_dir
 
 
-def _lines() -> Column:
-    return F.split("text", "\n")
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
 
 
 def _windows(window: int) -> Column:
@@ -50,7 +51,7 @@ def repeated_runs(docs: DataFrame, window: int = 2, long_line: int = 40, many: i
     spark = docs.sparkSession
     path = fresh_dir(spark, "lines")
     (docs.filter("doc_id is not null and text != ''")
-     .select("doc_id", F.xxhash64("text").alias("version"), _lines().alias("lines"))
+     .select("doc_id", F.xxhash64("text").alias("version"), _lines(F.col("text")).alias("lines"))
      .select("doc_id", "version", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
              F.transform("lines", lambda x: F.when(F.length(x) >= long_line, False).when(x.rlike(r"\p{L}"), True))
              .alias("short"))
@@ -97,19 +98,20 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, long_line: int = 40, e
     which are not compared. Repeated rows are the same place and keep their
     lines alike; different texts under one id count as different documents.
     """
-    runs = repeated_runs(docs, window, long_line, many).select(
-        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("runs").alias("_runs"))
-    start = lambda i: F.when(i == 0, 0).otherwise(F.get(F.col("_runs.end"), i - 1))
-    stop = lambda i: F.coalesce(F.get(F.col("_runs.first"), i), F.size("_lines"))
-    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("_runs")),
-                                 lambda i: F.slice("_lines", start(i) + 1, stop(i) - start(i))))
-    gone = F.aggregate("_runs", F.lit(0), lambda n, r: n + r.end - r.first)
-    found = docs.join(runs, (docs.doc_id == F.col("_id")) & (F.xxhash64(docs.text) == F.col("_version")), "left")
-    if not emptied:
-        found = found.filter(F.col("_runs").isNull() | (gone < F.size(_lines())))
+    runs = repeated_runs(docs, window, long_line, many)
+    column = lambda name: F.col("row").getField(name)
+    start = lambda i: F.when(i == 0, 0).otherwise(F.get(F.col("runs.end"), i - 1))
+    stop = lambda i: F.coalesce(F.get(F.col("runs.first"), i), F.size("lines"))
+    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("runs")),
+                                 lambda i: F.slice("lines", start(i) + 1, stop(i) - start(i))))
+    gone = F.aggregate("runs", F.lit(0), lambda n, r: n + r.end - r.first)
+    # Own names can't clash with columns of the documents in here.
+    rows = docs.select(F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("row"))
+    found = rows.join(runs, (column("doc_id") == runs.doc_id) & (F.xxhash64(column("text")) == runs.version), "left")
     # A column of its own, so that a text is split once and not for every run.
-    found = found.withColumn("_lines", F.when(F.col("_runs").isNotNull(), _lines()))
-    counted = [F.coalesce(gone, F.lit(0)).alias(count)] if count else []
-    return found.select(
-        *[F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-          if c == "text" else docs[c] for c in docs.columns], *counted)
+    found = found.select("row", "runs", F.when(F.col("runs").isNotNull(), _lines(column("text"))).alias("lines"))
+    if not emptied:
+        found = found.filter(F.col("runs").isNull() | (gone < F.size("lines")))
+    text = F.when(F.col("runs").isNull(), column("text")).otherwise(F.array_join(kept, "\n"))
+    return found.select(*[(text if c == "text" else column(c)).alias(c) for c in docs.columns],
+                        *([F.coalesce(gone, F.lit(0)).alias(count)] if count else []))

@@ -23,6 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custodian.llm.text import quoted
 from custodian.session import fresh_dir
 
 BUCKET_LEVELS = 8
@@ -46,11 +47,6 @@ SIBLINGS = f"""transform(members, (member, i) -> named_struct('member', member,
 """Per level, the siblings left and right of the node that contains a member: its parent's interval without its own."""
 
 
-def quoted(name: str) -> str:
-    """A column name as Spark takes it literally, dots and backquotes included."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def digest(columns: Sequence[Column]) -> Column:
     """SHA-256 of several values: each as its UTF-8 byte count, a colon and the value, or ``-`` if null."""
     parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-"))

@@ -90,6 +90,9 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         new = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        # Rows that repeat a document give the same place again.
+        other = (new[:, 1:] != new[:, :-1]).any(axis=0)
+        new = new[:, np.concatenate([(new[:, :1] != held).any(axis=0) if held.shape[1] else np.ones(min(1, new.shape[1]), bool), other])]
         if not new.shape[1]:
             continue
         rows = np.concatenate([held, new[:, :-1]], axis=1)

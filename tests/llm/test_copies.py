@@ -187,3 +187,11 @@ def test_benchmark_blocks_keep_every_row(spark, table):
     docs = table([(1, both), (1, both), (1, prose(31, 12)), (None, prose(32, 12)), (None, "none"), (None, None)])
     whole, parts = (sorted(map(repr, leaks.find_leaks(docs, items, block_words=n).collect())) for n in (2_000_000, 20))
     assert len(parts) == 6 and parts == whole
+
+
+def test_repeated_rows_are_one_place(spark, table):
+    text = prose(41, 60)
+    twice = table([(1, text), (1, text), (2, prose(42, 60))])
+    assert not repeats.repeated_passages(twice).count()
+    found = repeats.repeated_passages(twice.union(table([(3, text)]))).collect()
+    assert sorted((r.doc_id, r.n_words, r.is_first) for r in found) == [(1, 60, True), (3, 60, False)]

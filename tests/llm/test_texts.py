@@ -141,11 +141,21 @@ def test_scripts_of_no_learned_language(small, table):
     russian, chinese = "«Это простой текст» на другом языке. " * 9, "「这是一个简单的句子」，没有空格。" * 18
     rows = table([russian, chinese, latin + " " + russian[:300], latin + " " + russian * 3, "“" + latin + "” 😀 — ₂"])
     found = {r.doc_id: r for r in language.identify(rows, model, ["doc_id"]).collect()}
-    assert [(found[i].lang_pred, found[i].score) for i in (0, 1)] == [("und", 0.0)] * 2
+    assert all(found[i].lang_pred in model.languages and found[i].score == 0 for i in (0, 1))
     assert 0.4 < found[2].score < 0.6 and found[2].spans[-1].lang == "und" and found[4].score > 0.9
     assert {r.doc_id for r in language.keep_identified(rows, model, 0.3).collect()} == {2, 4}
 
 
+def test_more_languages_than_a_byte_can_number(spark):
+    # Made-up languages, each with letter pairs of its own.
+    alphabet = "abcdefghijklmnopqrstuvwxyz"
+    word = lambda i: alphabet[i % 26] + alphabet[i // 26] + alphabet[(i * 7) % 26]
+    rows = [(i, " ".join([word(i) * 2] * 20), f"lang{i:03d}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(docs, language.learn(docs), ["doc_id"]).collect()
+    assert all(r.lang_pred == f"lang{r.doc_id:03d}" for r in found)
+
+
 def test_the_best_course_of_languages():
     draw = np.random.default_rng(5)
     scores, bounds = draw.normal(0, 4, (12, 3)).astype(np.float32), np.array([0, 5, 5, 12])
