@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from custodian.llm import language, leaks, lines, packing, simhash
 from custodian.llm.queries import documents, tokenizer
+from custodian.llm.text import quoted
 from custodian.session import fresh_dir
 
 LEAST_SHARE = 0.3
@@ -43,21 +44,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Shingles have four words, and fingerprints may differ in four bits. Rows
-    without ``doc_id`` stay, and so do all rows that repeat a kept one.
+    Shingles have four words, and fingerprints may differ in four bits. Null and
+    empty texts are alike. Rows without ``doc_id`` stay, and so do all rows that
+    repeat a kept one.
     """
     found = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(found.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter item.
 
-    Rows without ``doc_id`` stay.
+    Rows without ``doc_id`` stay, and so do null and empty texts.
     """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = leaks.find_leaks(docs, items).filter(F.size("matches") > 0)
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
