@@ -39,5 +39,5 @@ def tree_sum(rows: DataFrame, part: Callable[[Batches], np.ndarray | None], kind
     sums = rows.mapInArrow(first, "total binary")
     branches = isqrt(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
     found = (sums.repartition(branches).mapInArrow(more, "total binary")
-             .coalesce(1).mapInArrow(more, "total binary").first())
+             .repartition(1).mapInArrow(more, "total binary").first())
     return None if found is None else np.frombuffer(found.total, kind)
