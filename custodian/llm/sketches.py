@@ -3,9 +3,10 @@
 A sketch keeps every shingle hash below a fixed share (1 / ``SCALE``) of the
 hash range. Its size follows the length of the text, so a short text's
 containment in a very long one can be estimated as well as the likeness of two
-equally long ones, and the sketch of a union is the union of sketches. As short
-texts would keep almost nothing, the ``FLOOR`` smallest hashes always stay; that
-rule merges in the same way.
+equally long ones, and the sketch of a union is the union of sketches. Texts of
+a few words might keep nothing at all and then look alike, so the ``FLOOR``
+smallest hashes always stay; that rule merges in the same way and adds nothing
+to texts of more than some twenty words.
 
 A fingerprint is the sketch as text: its 32-bit hashes in ascending order, eight
 hexadecimal digits each.
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 from custodian.llm.text import ALNUM, FOLD, buffers, find_words, slices
 
-SCALE = 16
-FLOOR = 64
+SCALE = 2
+FLOOR = 8
 SHINGLE_WORDS = 5
 FULL = (1 << 32) - 1
 

@@ -118,6 +118,17 @@ def test_sketches_merge_and_estimate_containment():
     assert (sketches.from_text(sketches.to_text(rest)) == rest).all()
 
 
+def test_sketches_keep_exactly_the_hashes_below_the_share(small, monkeypatch):
+    texts = pa.array([t for t in small[0].values() if len(words(t)) > 60])
+    kept = sketches.sketches(*buffers(texts))
+    monkeypatch.setattr(sketches, "SCALE", 1)
+    every = sketches.sketches(*buffers(texts))
+    limit = (1 << 32) // 2
+    assert all((k == e[e < limit]).all() and len(k) == (e < limit).sum() for k, e in zip(kept, every))
+    assert [len(e) for e in every[:20]] == [len({tuple(w[j:j + 5]) for j in range(len(w) - 4)})
+                                            for w in map(words, texts[:20].to_pylist())]
+
+
 def test_languages(spark, small, table):
     texts, docs = small
     labels = {r.doc_id: r.lang for r in docs.collect()}
