@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from brute import lower, words
@@ -144,6 +145,33 @@ def test_repeated_lines(table, small):
     assert "Python" not in lines.drop_repeated_lines(table(rows))._jdf.queryExecution().toString().partition("Physical")[2].replace("Scan ExistingRDD", "")
 
 
+def test_repeated_runs_come_from_selected_lines(table, monkeypatch):
+    pick = random.Random(9)
+    run = [f"r{i}" for i in range(12)]
+    rows = ["\n".join([f"{d}-{i}" for i in range(pick.randint(0, 9))] + run[pick.randint(0, 4):pick.randint(7, 12)] + [str(d)])
+            for d in range(30)]
+    for window in (2, 3, 5):
+        seen, want = set(), {}
+        for doc, held in enumerate(x.split("\n") for x in rows):
+            gone = set()
+            for i in range(len(held) - window + 1):
+                if tuple(held[i:i + window]) in seen:
+                    gone |= set(range(i, i + window))
+                seen.add(tuple(held[i:i + window]))
+            want[doc] = "\n".join(x for i, x in enumerate(held) if i not in gone)
+        for block in (3, 1000):
+            monkeypatch.setattr(lines, "BLOCK", block)
+            assert {r.doc_id: r.text for r in lines.drop_repeated_lines(table(rows), window).collect()} == want
+    monkeypatch.setattr(lines, "selected", lambda hashes, window: F.array().cast("array<int>"))
+    assert [r.text for r in lines.drop_repeated_lines(table(rows)).orderBy("doc_id").collect()] == rows
+
+
+def test_short_lines_need_a_share_of_all_documents(table):
+    rows = [f"start {i}\nelse:\nend {i}" for i in range(60)] + [f"other {i}" for i in range(60)]
+    gone = lambda share: sum(r.gone for r in lines.drop_repeated_lines(table(rows), count="gone", share=share).collect())
+    assert (gone(0.5), gone(0.6)) == (59, 0)
+
+
 def test_short_lines_of_many_documents(table):
     rows = [f"start {i}\nOur header\nmiddle {i}\n\nlater {i}\n}}\nend {i}" + "\nBy chance" * (i > 0) for i in range(50)]
     found = {r.doc_id: r for r in lines.drop_repeated_lines(table(rows), count="gone").collect()}
