@@ -39,7 +39,7 @@ def fingerprints(shingle_words: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest as digest
 
-        for rows, data, offsets in slices(batches, limit=1_000_000):
+        for rows, data, offsets in slices(batches):
             data = FOLD[data]
             words = find_words(data, offsets, ~SPACES)
             # Words with one blank between them, so that each shingle is a slice.
@@ -59,10 +59,10 @@ def fingerprints(shingle_words: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             prints = np.zeros(len(counts), np.uint64)
             some = np.flatnonzero(shingles)
             if len(some):
-                bits = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-                sums = np.add.reduceat(bits, (np.cumsum(shingles) - shingles)[some], axis=0, dtype=np.int64)
-                over = 2 * sums > shingles[some][:, None]
-                prints[some] = np.packbits(over, axis=1).view(">u8").ravel()
+                begins, half = (np.cumsum(shingles) - shingles)[some], shingles[some] // 2
+                for bit in map(np.uint64, range(64)):  # one at a time, which takes a small part of the memory
+                    over = np.add.reduceat((hashes >> bit) & np.uint64(1), begins) > half
+                    prints[some] |= over.astype(np.uint64) << bit
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(prints.view(np.int64))],
                                              names=["doc_id", "print"])
     return run
