@@ -40,13 +40,20 @@ def directed_reach(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
 
     A node reaches itself only through a cycle. There is no depth limit.
     ``starts`` limits the search to the nodes named in its column ``start``.
+    Both ends of every edge must be named. The search itself moves numbers, as
+    every hop sends all pairs found so far; names come back at the end.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint()
-    level = edges.select(F.col("src").alias("start"), F.col("dst").alias("node"))
+    # The numbers are only fixed once they are written.
+    names = (edges.select(F.col("src").alias("name")).unionByName(edges.select(F.col("dst").alias("name")))
+             .distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    numbered = (edges.join(names.toDF("src", "node"), "src").join(names.toDF("dst", "next"), "dst")
+                .select("node", "next").checkpoint())
+    level = numbered.toDF("start", "node")
     if starts is not None:
-        level = level.join(starts, "start", "left_semi")
-    onward = edges.select(F.col("src").alias("node"), F.col("dst").alias("next"))
+        level = level.join(names.join(starts.withColumnRenamed("start", "name"), "name", "left_semi")
+                           .select(F.col("id").alias("start")), "start", "left_semi").checkpoint()
     levels = [level.withColumn("hops", F.lit(1))]
     hop = 1
     while True:
@@ -54,7 +61,7 @@ def directed_reach(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
         known = levels[0].select("start", "node")
         for earlier in levels[1:]:
             known = known.unionByName(earlier.select("start", "node"))
-        step = (level.join(onward, "node")
+        step = (level.join(numbered, "node")
                 .select("start", F.col("next").alias("node"))
                 .distinct()
                 .join(known, ["start", "node"], "left_anti")
@@ -66,7 +73,8 @@ def directed_reach(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
     reach = levels[0]
     for more in levels[1:]:
         reach = reach.unionByName(more)
-    return reach
+    return (reach.join(names.toDF("start_name", "start"), "start").join(names.toDF("node_name", "node"), "node")
+            .select(F.col("start_name").alias("start"), F.col("node_name").alias("node"), "hops"))
 
 
 def lineage_reach(spark: SparkSession, lineage: DataFrame,

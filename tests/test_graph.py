@@ -4,7 +4,9 @@ The small graph's table names are made up for the tests.
 """
 
 import os
+import random
 from collections import defaultdict, deque
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,6 +70,20 @@ def test_small_graph_with_cycles_and_self_loops(spark):
     assert comps["z"] == ("z", 1) and got[("z", "z")] == 1
 
 
+def test_the_search_does_not_carry_names_along(spark):
+    """Twenty tables feed one that feeds twenty: 440 pairs of 41 names."""
+    pick, size = random.Random(3), 2000
+    before, hub, after = ([f"{pick.getrandbits(4 * size):0{size}x}" for _ in range(n)] for n in (20, 1, 20))
+    edges = {(a, b) for one, two in ((before, hub), (hub, after)) for a in one for b in two}
+    lineage_reach(spark, spark.createDataFrame([("a", "b")], COLS))  # sets the checkpoint folder
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    held = stored()
+    found = lineage_reach(spark, spark.createDataFrame(list(edges), COLS))
+    assert stored() - held < 200 * size
+    assert {(r[0], r[1]): r[2] for r in found.collect()} == brute_reach(edges)
+
+
 @pytest.mark.parametrize("sub", ["sf0.001", "odd"])
 def test_log_graph(spark, data_root, sub):
     path = os.path.join(data_root, sub, "lineage_log.parquet")
