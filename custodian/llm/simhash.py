@@ -13,6 +13,9 @@ Copies are merged first: everything after the fingerprints works on distinct
 ones. A key with many fingerprints is cut into tiles of bounded size that
 together hold every pair. A tile returns a spanning forest of its links, never
 all pairs.
+
+All joins are merge joins. Fingerprints and keys grow with the corpus, and a
+broadcast join would gather them on the driver first.
 """
 
 from __future__ import annotations
@@ -133,7 +136,7 @@ def close_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     shared = keys.groupBy("choice", "block").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     tiles = F.ceil(F.col("n") / TILE)
     own = F.pmod(F.xxhash64("print"), tiles)
-    tiled = (keys.join(shared, ["choice", "block"])
+    tiled = (keys.join(shared.hint("merge"), ["choice", "block"])
              .withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
              .select("choice", "block", F.least("own", "other").alias("low"),
@@ -163,8 +166,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     prints = spark.read.parquet(path)
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     roots = smallest_reachable(close_links(first.select("print"), max_bits))
-    labelled = (first.join(roots.withColumnRenamed("node", "print"), "print", "left")
+    labelled = (first.join(roots.withColumnRenamed("node", "print").hint("merge"), "print", "left")
                 .withColumn("root", F.coalesce("root", "print")))
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(labelled.join(smallest, "root").select("print", "component_id"), "print")
+    components = labelled.join(smallest.hint("merge"), "root").select("print", "component_id")
+    return (prints.join(components.hint("merge"), "print")
             .select("doc_id", "print", "component_id"))

@@ -147,23 +147,19 @@ def pii_spread(lineage: DataFrame, schema_tags: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the node's smallest neighbourhood member."""
-    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.filter(F.col("v") > F.col("u"))
-            .join(smallest, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .distinct())
+    """Connect every larger neighbour of a node to the node's smallest neighbourhood member.
+
+    Edges are (u, v) with v < u here and below, so u is the larger neighbour of v.
+    """
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m")).withColumnRenamed("u", "v")
+    return edges.join(smallest.hint("merge"), "v", "left").select("u", F.coalesce("m", "v").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    down = down.filter(F.col("u") != F.col("v"))
-    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
-    members = down.unionByName(smallest.select("u", F.col("u").alias("v")))
-    return (members.join(smallest, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    return (edges.join(smallest.hint("merge"), "u")
+            .select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
             .filter(F.col("u") != F.col("v"))
             .distinct())
 
@@ -174,9 +170,11 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``root``; a component's smallest node has no row.
     Every round's edges are checkpointed. The rounds end when one changes
     nothing, which the number of edges and the sum of their hashes tell.
+    Joins are merge joins, as broadcast ones would gather nodes on the driver.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.filter(F.col("u") != F.col("v")).select("u", "v")
+    edges = (edges.filter(F.col("u") != F.col("v"))
+             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint())
     seen = None
     while True:
         edges = _small_star(_large_star(edges)).checkpoint()

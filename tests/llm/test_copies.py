@@ -90,6 +90,14 @@ def test_near_duplicates(table, small):
     assert simhash.near_duplicates(table([])).count() == 0
 
 
+def test_fingerprints_are_not_gathered_for_joins(spark, table):
+    found = simhash.near_duplicates(table(odd_texts()))
+    links = simhash.close_links(found.select("print").distinct(), 4)
+    for result in (found, links):
+        result.count()
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_links_of_a_large_group_connect_it_without_all_pairs():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 10, 600).astype(np.uint64))
     links = [(int(a), int(b)) for u, v in simhash._forest(values, 2) for a, b in zip(u, v)]
