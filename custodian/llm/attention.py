@@ -85,7 +85,7 @@ class Model:
         weights = {name: pick.normal(0, 0.1, shape).astype(np.float32) for name, shape in TABLES.items()}
         weights["topic"] += np.log(np.maximum(alone, 1e-12))[:, None]
         weights["gate"][-1, 0] = 2
-        return Model(classes, np.log(smooth / total[classes]).astype(np.float32), follow.ravel(), weights)
+        return Model(classes, np.log(smooth / total[classes]).astype(np.float32), follow.ravel().astype(np.float32), weights)
 
     def windows(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Windows of all texts, some at a time: scored places and whether they are in the text, the classes
@@ -160,8 +160,9 @@ class Model:
         to_look = look * (to_look - (to_look * look).sum(axis=2, keepdims=True))
 
         def per_class(classes: np.ndarray, change: np.ndarray) -> np.ndarray:
-            flat, columns = classes.ravel(), change.reshape(classes.size, -1).T
-            return np.stack([np.bincount(flat, c, CLASSES) for c in columns], axis=1)
+            columns = change.size // classes.size
+            cells = classes.reshape(-1, 1) * columns + np.arange(columns)
+            return np.bincount(cells.ravel(), change.ravel(), CLASSES * columns).reshape(CLASSES, columns)
 
         return {"query": per_class(last, to_look @ w["key"][context]),
                 "key": per_class(context, to_look.transpose(0, 2, 1) @ w["query"][last]),

@@ -2,8 +2,9 @@
 
 All texts are encoded once and stored in chunks. From the chunks of the
 training texts come the counts of ids and of neighbouring ids, and the training
-of the attention model: each task trains on its own texts, and the mean of all
-tasks' weights is where the next round begins. Then every text is scored.
+of the attention model on all of them: each task trains on its own texts, a
+share in each round, and the mean of all tasks' weights is where the next round
+begins. Then every text is scored.
 
 Beside it stands a plain word model. Each chunk asks for the corpus counts of
 its distinct words. Requests are dealt by ranges of word hashes, so a word that
@@ -32,8 +33,7 @@ CHUNK_BYTES = 2_000_000
 BUCKET_WORDS = 2_000_000
 """About how many requests for word counts are answered together."""
 ROUNDS = 4
-ROUND_SHARE = 64
-"""In each round the model trains on one in so many training texts, others each time."""
+"""The model trains on one in so many training texts in each round, others each time, so on each of them once."""
 END_OF_TEXT = np.uint64(1)
 """Stands for the hash of the token that ends a text."""
 
@@ -183,7 +183,7 @@ def learn(chunks: DataFrame, vocabulary: int) -> tuple[Broadcast, dict[str, np.n
         def train(batches: Batches) -> np.ndarray | None:
             model, memory, seen = Model(*counted.value, {n: w.copy() for n, w in weights.items()}), {}, 0
             for row in rows_of(batches):
-                ids, ends = training_texts(row, ROUND_SHARE, turn)
+                ids, ends = training_texts(row, ROUNDS, turn)
                 if len(ids):
                     model.train(ids, ends, memory)
                     seen += len(ids)

@@ -63,6 +63,18 @@ def test_held_out_texts_are_predicted_better_than_by_words_alone(spark, table, t
     assert held.score > 0.8 * held.base
 
 
+@pytest.mark.parametrize("place", [0, 3, 10, 39])
+def test_the_model_trains_on_every_training_text(spark, tokenizer_spec, place):
+    """One text of forty is there to learn from, wherever it stands."""
+    rows = [(i, prose(i, 40), i != place) for i in range(40)]
+    spec = tokenizer_spec(FILE)
+    chunks = (spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+              .mapInArrow(scoring.encode(spec), scoring.CHUNK))
+    counted, weights = scoring.learn(chunks, scoring.Encoder.of(spec).tokenizer.get_vocab_size() + 1)
+    untrained = attention.Model.counted(np.ones(10), np.zeros(attention.CLASSES ** 2)).weights
+    assert not np.array_equal(weights["gate"], untrained["gate"])
+
+
 def small_model():
     pick = np.random.default_rng(2)
     ids = pick.integers(0, 30, 400)
